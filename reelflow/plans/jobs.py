@@ -2,17 +2,158 @@
 
 A data folder holds one Parquet file per table (``interactions``, ``user_features``,
 ``rec_requests``).  Jobs that share work (the split table, fitted models) reuse it
-through :func:`reelflow.plans.experiment.experiment`.
+through :func:`reelflow.plans.experiment.experiment`; everything is fitted on the
+train side of the time split only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelflow.operators import evaluation, popularity
+from reelflow.config import Params
+from reelflow.operators import evaluation, popularity, prepare, quality, rankers, recall, reports, sketches
+from reelflow.operators.split import temporal_split
 from reelflow.plans.experiment import experiment
 
+LOG_COLUMNS = [
+    "row_id",
+    "user_id",
+    "item_id",
+    "timestamp",
+    "playing_time",
+    "duration_ms",
+    "like",
+    "follow",
+    "forward",
+]
+
+
+# ------------------------------------------------------------------ reading and cleaning
+
+
+def read_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The viewing log with its declared schema, bound by name; NaN becomes null."""
+    return experiment(spark, data_dir).log
+
+
+def read_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile export with its declared schema; duplicates kept."""
+    return experiment(spark, data_dir).users
+
+
+def filter_valid_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views with a positive video duration."""
+    return prepare.filter_valid_duration(experiment(spark, data_dir).log).select(*LOG_COLUMNS)
+
+
+def completion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid view: completion rate and whether it reaches the threshold."""
+    exp = experiment(spark, data_dir)
+    return prepare.completion_rate(exp.log, exp.params.completion_threshold)
+
+
+def engagement_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per view: liked, followed or forwarded."""
+    return prepare.engagement_flag(experiment(spark, data_dir).log)
+
+
+def effective_view_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid view: the effective label."""
+    exp = experiment(spark, data_dir)
+    return prepare.effective_view_label(exp.log, exp.params.completion_threshold)
+
+
+def attach_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw view joined to its viewer's profile rows."""
+    exp = experiment(spark, data_dir)
+    return prepare.attach_user_features(exp.log, exp.users)
+
+
+def prepare_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared table: valid, labelled views with profile columns."""
+    return experiment(spark, data_dir).prepared
+
+
+def quarantine_dropped_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views preparation drops, with the reason."""
+    exp = experiment(spark, data_dir)
+    return prepare.quarantine_dropped_views(exp.log, exp.users)
+
+
+def head_interactions(spark: SparkSession, data_dir: str, n: int = 500_000) -> DataFrame:
+    """The first ``n`` raw rows in file order."""
+    return prepare.head_interactions(experiment(spark, data_dir).log, n).select(*LOG_COLUMNS)
+
+
+# ------------------------------------------------------------------------ time split
+
+
+def sort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared rows numbered in total time order."""
+    return experiment(spark, data_dir).split.table.select(
+        "pos", "row_id", "user_id", "item_id", "timestamp", "is_effective"
+    )
+
+
+def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared rows with position and side of the 80/20 time cut."""
+    return experiment(spark, data_dir).split.table.select(
+        "pos", "split", "row_id", "user_id", "item_id", "timestamp", "is_effective"
+    )
+
+
+def prepare_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prepared column with position and side of the time cut."""
+    return experiment(spark, data_dir).split.table
+
+
+def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared rows, positive ratio, train and test sizes."""
+    return reports.dataset_summary(experiment(spark, data_dir).split)
+
+
+def split_boundary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the position cut splits the boundary timestamp."""
+    return reports.split_boundary_report(experiment(spark, data_dir).split)
+
+
+# -------------------------------------------------------------------- popularity
+
+
+def positive_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effective train views."""
+    return popularity.positive_interactions(experiment(spark, data_dir).split.table)
+
+
+def item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per video on train: views, effective rate, mean duration."""
+    return experiment(spark, data_dir).item_stats
+
+
+def popularity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effective train views per video, ranked."""
+    return popularity.popularity_rank(experiment(spark, data_dir).popularity_counts)
+
+
+def popularity_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test views scored by train popularity."""
+    return experiment(spark, data_dir).popularity_scored.select(
+        "pos", "row_id", "item_id", "is_effective", "score"
+    )
+
+
+def popularity_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same top ten popular videos for every requesting user."""
+    exp = experiment(spark, data_dir)
+    return popularity.popularity_recommend(exp.requests, exp.popularity_counts, exp.params.popular_k)
+
+
+def fallback_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 videos with most effective train views."""
+    exp = experiment(spark, data_dir)
+    return exp.pool.frame(spark)
+
 
 def popularity_baseline_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well past popularity predicts future effective views.
@@ -27,3 +168,456 @@ def popularity_baseline_eval(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(exp.split.rows - exp.split.cut).cast("long").alias("test_rows"),
         "auc",
     )
+
+
+def _eff_rate_scored(exp) -> DataFrame:
+    rates = exp.item_stats.select("item_id", F.col("eff_rate").alias("_rate"))
+    return exp.test.join(rates, "item_id", "left").withColumn(
+        "score", F.coalesce(F.col("_rate"), F.lit(0.0))
+    )
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact AUC of the train effective rate as a test score."""
+    exp = experiment(spark, data_dir)
+    return evaluation.exact_auc(_eff_rate_scored(exp))
+
+
+def auc_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lift of the effective-rate AUC over the popularity AUC."""
+    exp = experiment(spark, data_dir)
+    base = evaluation.exact_auc(exp.popularity_scored).first()["auc"]
+    adv = evaluation.exact_auc(_eff_rate_scored(exp)).first()["auc"]
+    return evaluation.auc_lift(spark, base, adv)
+
+
+def popularity_auc_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popularity AUC per UTC day of the test period."""
+    exp = experiment(spark, data_dir)
+    scored = exp.popularity_scored.withColumn("day", reports.utc_day())
+    per_day = evaluation.exact_auc(scored, by=["day"])
+    return per_day.select(
+        "day",
+        (F.col("positives") + F.col("negatives")).cast("long").alias("rows"),
+        "positives",
+        "auc",
+    )
+
+
+def capped_popularity_eval(spark: SparkSession, data_dir: str, n: int = 500_000) -> DataFrame:
+    """Popularity AUC when the raw log is first capped at its first ``n`` rows."""
+    exp = experiment(spark, data_dir)
+    capped = prepare.head_interactions(exp.log, n)
+    raw_rows = capped.count()
+    prepared = prepare.prepare_interactions(capped, exp.users, exp.params.completion_threshold)
+    split = temporal_split(prepared, exp.params.test_ratio)
+    counts = popularity.popularity_counts(split.train)
+    auc = evaluation.exact_auc(popularity.popularity_score(split.test, counts))
+    return auc.select(
+        F.lit(raw_rows).cast("long").alias("raw_rows"),
+        F.lit(split.cut).cast("long").alias("train_rows"),
+        F.lit(split.rows - split.cut).cast("long").alias("test_rows"),
+        "auc",
+    )
+
+
+def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and videos new in test, and test views scored 0."""
+    exp = experiment(spark, data_dir)
+    return reports.cold_start_report(exp.split, exp.popularity_scored)
+
+
+def popularity_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of test (user, video) effective pairs whose video is in the top ten."""
+    exp = experiment(spark, data_dir)
+    top = [item for item, _ in popularity.popularity_top(exp.popularity_counts, exp.params.popular_k)]
+    pairs = _test_pairs(exp)
+    hit = F.col("item_id").isin(top) if top else F.lit(False)
+    return pairs.agg(
+        F.count(F.lit(1)).alias("pairs"), F.count(F.when(hit, 1)).alias("hits")
+    ).select(
+        F.col("pairs").cast("long"),
+        F.col("hits").cast("long"),
+        F.when(F.col("pairs") > 0, F.col("hits") / F.col("pairs")).alias("hit_rate"),
+    )
+
+
+def _test_pairs(exp) -> DataFrame:
+    return (
+        exp.test.where((F.col("is_effective") == 1) & F.col("item_id").isNotNull())
+        .select("user_id", "item_id")
+        .distinct()
+    )
+
+
+# ----------------------------------------------------------------------- data quality
+
+
+def validate_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality counts for the raw log."""
+    return quality.validate_interactions(experiment(spark, data_dir).raw_log)
+
+
+def validate_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users listed more than once, and whether their copies disagree."""
+    return quality.validate_user_features(experiment(spark, data_dir).users)
+
+
+def duplicate_view_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-sent log rows grouped by every column but row_id."""
+    return quality.duplicate_view_report(experiment(spark, data_dir).raw_log)
+
+
+def late_view_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views that arrived over an hour behind the log's running maximum time."""
+    return quality.late_view_report(experiment(spark, data_dir).log)
+
+
+# ------------------------------------------------------------------------- engagement
+
+
+def label_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared rows per combination of completion and engagement flags."""
+    exp = experiment(spark, data_dir)
+    return reports.label_reason_breakdown(exp.prepared, exp.params.completion_threshold)
+
+
+def daily_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily views, effective views and reach."""
+    return reports.daily_engagement_summary(experiment(spark, data_dir).prepared)
+
+
+def user_engagement_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user activity over the prepared log."""
+    return reports.user_engagement_profile(experiment(spark, data_dir).prepared)
+
+
+# ------------------------------------------------------------------------------ recall
+
+
+def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requesting user's train views in time order."""
+    exp = experiment(spark, data_dir)
+    return recall.user_history(exp.train, exp.request_users)
+
+
+def positive_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each train user's effective views in time order."""
+    return recall.positive_histories(experiment(spark, data_dir).train)
+
+
+def item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directed co-occurrence weights between videos."""
+    return experiment(spark, data_dir).recall.edges.select("item_id", "neighbor_id", "weight")
+
+
+def item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's 20 heaviest neighbours."""
+    return experiment(spark, data_dir).recall.neighbors
+
+
+def recent_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each train user's last five views."""
+    return experiment(spark, data_dir).recall.seeds()
+
+
+def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graph scores of candidate videos per train user."""
+    return experiment(spark, data_dir).recall.graph_candidates()
+
+
+def fallback_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graph candidates plus pool videos not among them, per train user."""
+    exp = experiment(spark, data_dir)
+    model = exp.recall
+    filled = recall.filled_candidates(
+        model.train_users(), model.graph_candidates(), model.pool, exp.params.pool_score, None
+    )
+    return filled.select("user_id", "item_id", "score", "source")
+
+
+def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each train user's 100 best candidates in a fixed order."""
+    model = experiment(spark, data_dir).recall
+    return model.retrieve(model.train_users())
+
+
+def recall_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recall model: neighbour rows and pool rows."""
+    return experiment(spark, data_dir).recall.model_table()
+
+
+def recall_retrieve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 100 candidates for every requesting user."""
+    exp = experiment(spark, data_dir)
+    return exp.recall.retrieve(exp.request_users)
+
+
+def request_candidate_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first k recall candidates for each request."""
+    exp = experiment(spark, data_dir)
+    lists = exp.recall.retrieve(exp.request_users, exp.params.candidates)
+    requests = exp.requests.where(F.col("user_id").isNotNull()).select(
+        "request_id", "user_id", F.coalesce(F.col("k"), F.lit(exp.params.candidates)).alias("_k")
+    )
+    return (
+        requests.join(lists, "user_id")
+        .where(F.col("rank") <= F.col("_k"))
+        .select("request_id", "rank", "item_id", "score")
+    )
+
+
+def retrieval_report(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+    """Per requesting user with train history: history rows and candidates at n = 50."""
+    exp = experiment(spark, data_dir)
+    history = (
+        exp.train.join(exp.request_users, "user_id", "left_semi")
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("history_rows"))
+    )
+    counts = (
+        exp.recall.retrieve(history.select("user_id"), n)
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).cast("int").alias("candidates"))
+    )
+    return history.join(counts, "user_id", "left").select(
+        "user_id",
+        "history_rows",
+        F.coalesce(F.col("candidates"), F.lit(0)).cast("int").alias("candidates"),
+    )
+
+
+def cooccurrence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of the item graph and the longest positive history."""
+    exp = experiment(spark, data_dir)
+    model = exp.recall
+    edges = model.edges.agg(
+        F.count(F.lit(1)).alias("edges"),
+        F.count(F.when(F.col("item_id") == F.col("neighbor_id"), 1)).alias("self_edges"),
+        F.coalesce(F.sum("weight"), F.lit(0)).alias("weight_sum"),
+    ).first()
+    kept = model.neighbors.count()
+    lengths = (
+        recall.positive_rows(exp.train)
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("h"))
+        .agg(F.count(F.lit(1)).alias("users"), F.max("h").alias("longest"))
+        .first()
+    )
+    return spark.createDataFrame(
+        [(edges["edges"], edges["self_edges"], edges["weight_sum"], kept, lengths["users"], lengths["longest"])],
+        "edges bigint, self_edges bigint, weight_sum bigint, kept_edges bigint, users bigint, longest_history bigint",
+    )
+
+
+def positive_history_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per positive history length, with the pair count that drives graph cost."""
+    exp = experiment(spark, data_dir)
+    per_item = recall.positive_rows(exp.train).groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("c"))
+    per_user = per_item.groupBy("user_id").agg(
+        F.sum("c").cast("long").alias("h"), F.count(F.lit(1)).cast("long").alias("d")
+    )
+    return per_user.groupBy("h").agg(
+        F.count(F.lit(1)).cast("long").alias("users"), F.sum(F.col("d") * F.col("d")).cast("long").alias("pairs")
+    )
+
+
+def candidate_source_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of recall comes from the graph and how much from the pool."""
+    model = experiment(spark, data_dir).recall
+    lists = model.retrieve(model.train_users())
+    return lists.agg(
+        F.countDistinct("user_id").alias("users"),
+        F.count(F.lit(1)).alias("candidates"),
+        F.count(F.when(F.col("score") >= 1, 1)).alias("graph_candidates"),
+        F.count(F.when(F.col("score") < 1, 1)).alias("pool_candidates"),
+    ).select(*[F.col(c).cast("long") for c in ("users", "candidates", "graph_candidates", "pool_candidates")])
+
+
+def recall_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of test effective (user, video) pairs found in the user's 100 candidates."""
+    exp = experiment(spark, data_dir)
+    pairs = _test_pairs(exp)
+    lists = exp.recall.retrieve(pairs.select("user_id").distinct(), exp.params.candidates)
+    hits = pairs.join(lists.select("user_id", "item_id").withColumn("_hit", F.lit(1)), ["user_id", "item_id"], "left")
+    return hits.agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.countDistinct("user_id").alias("users"),
+        F.count(F.col("_hit")).alias("hits"),
+    ).select(
+        F.col("pairs").cast("long"),
+        F.col("users").cast("long"),
+        F.col("hits").cast("long"),
+        F.when(F.col("pairs") > 0, F.col("hits") / F.col("pairs")).alias("hit_rate"),
+    )
+
+
+# ----------------------------------------------------------------------------- rankers
+
+
+def rough_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rough ranker's three features per split row."""
+    return rankers.rough_features(experiment(spark, data_dir).split.table)
+
+
+def rough_ranker_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted intercept and coefficients of the rough ranker."""
+    return spark.createDataFrame(experiment(spark, data_dir).rough.terms(), "term string, coefficient double")
+
+
+def _rough_scored(exp) -> DataFrame:
+    return exp.test.select("pos", "row_id", "is_effective", exp.rough.score().alias("score"))
+
+
+def rough_ranker_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rough ranker probability per test row."""
+    return _rough_scored(experiment(spark, data_dir))
+
+
+def rough_ranker_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact AUC of the rough ranker on test rows."""
+    auc = evaluation.exact_auc(_rough_scored(experiment(spark, data_dir)))
+    return auc.select((F.col("positives") + F.col("negatives")).cast("long").alias("rows"), "auc")
+
+
+def category_encoder_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train vocabularies of the two category columns."""
+    return experiment(spark, data_dir).encoder.vocabulary
+
+
+def category_encoder_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category codes per split row."""
+    exp = experiment(spark, data_dir)
+    return exp.encoder.codes(exp.split.table).select("pos", "split", "feat1_code", "feat2_code")
+
+
+def fine_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fine ranker's five features per split row."""
+    exp = experiment(spark, data_dir)
+    return rankers.fine_features(exp.split.table, exp.encoder)
+
+
+def fine_ranker_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of the fitted boosted trees."""
+    model = experiment(spark, data_dir).fine.model
+    rows = [(i + 1, float(w), int(t.depth), int(t.numNodes)) for i, (w, t) in enumerate(zip(model.treeWeights, model.trees))]
+    return spark.createDataFrame(rows, "tree int, weight double, depth int, nodes int")
+
+
+def _fine_scored(exp, rows: DataFrame) -> DataFrame:
+    return exp.fine.score(rows)
+
+
+def fine_ranker_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fine ranker probability per split row."""
+    exp = experiment(spark, data_dir)
+    return _fine_scored(exp, exp.split.table).select("pos", "split", "is_effective", "score")
+
+
+def score_test_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fine ranker probability per test row, as the experiment scores them."""
+    exp = experiment(spark, data_dir)
+    return _fine_scored(exp, exp.test).select("pos", "row_id", "is_effective", "score")
+
+
+def fine_ranker_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact AUC of the fine ranker on test rows."""
+    exp = experiment(spark, data_dir)
+    auc = evaluation.exact_auc(_fine_scored(exp, exp.test))
+    return auc.select(
+        (F.col("positives") + F.col("negatives")).cast("long").alias("rows"), "positives", "auc"
+    )
+
+
+def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit recall, rough and fine rankers on the same train rows; one row per model."""
+    exp = experiment(spark, data_dir)
+    model = exp.recall
+    neighbor_rows = model.neighbors.count()
+    rough = exp.rough
+    fine = exp.fine
+    rows = [
+        ("recall", "neighbor_rows", float(neighbor_rows)),
+        ("recall", "pool_items", float(len(model.pool.items))),
+        *[("rough", term, value) for term, value in rough.terms()],
+        ("fine", "trees", float(len(fine.model.trees))),
+        ("fine", "nodes", float(sum(t.numNodes for t in fine.model.trees))),
+    ]
+    return spark.createDataFrame(rows, "model string, quantity string, value double")
+
+
+def model_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole experiment: summary, both AUCs, lift and verdict."""
+    exp = experiment(spark, data_dir)
+    summary = reports.dataset_summary(exp.split).first()
+    base = evaluation.exact_auc(exp.popularity_scored).first()["auc"]
+    _ = exp.recall, exp.rough
+    adv = evaluation.exact_auc(_fine_scored(exp, exp.test)).first()["auc"]
+    row = spark.createDataFrame(
+        [(summary["rows"], summary["positive_ratio"], summary["train_rows"], summary["test_rows"], base, adv)],
+        "total_rows bigint, positive_ratio double, train_rows bigint, test_rows bigint, base_auc double, adv_auc double",
+    )
+    return row.select("*", *evaluation.lift_columns())
+
+
+def cascade_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten videos per requesting user with a profile: recall 100, rough 50, fine 10.
+
+    Candidates carry the user's profile (one profile row when several) and, as
+    duration, the video's mean train duration (0 when unseen).
+    """
+    exp = experiment(spark, data_dir)
+    p: Params = exp.params
+    users = exp.request_users.join(exp.users.select("user_id"), "user_id", "left_semi")
+    profile_cols = ["onehot_feat1", "onehot_feat2", "search_active_level", "reco_active_level"]
+    profile = exp.users.groupBy("user_id").agg(
+        F.min(F.struct(*profile_cols)).alias("_p")
+    ).select("user_id", *[F.col(f"_p.{c}").alias(c) for c in profile_cols])
+    stage1 = exp.recall.retrieve(users, p.candidates).select(
+        "user_id", F.col("rank").alias("recall_rank"), "item_id"
+    )
+    durations = exp.item_stats.select("item_id", F.col("avg_duration").alias("_dur"))
+    cands = (
+        stage1.join(profile, "user_id")
+        .join(durations, "item_id", "left")
+        .withColumn("_dur", F.coalesce(F.col("_dur"), F.lit(0.0)))
+        .withColumn("rough_score", exp.rough.score(F.col("_dur")))
+    )
+    by_rough = Window.partitionBy("user_id").orderBy(F.col("rough_score").desc(), F.col("recall_rank").asc())
+    stage2 = cands.withColumn("_r2", F.row_number().over(by_rough)).where(F.col("_r2") <= p.rough_keep)
+    scored = exp.fine.score(stage2, out="fine_score", duration=F.col("_dur"))
+    by_fine = Window.partitionBy("user_id").orderBy(F.col("fine_score").desc(), F.col("_r2").asc())
+    stage3 = scored.withColumn("rank", F.row_number().over(by_fine)).where(F.col("rank") <= p.fine_keep)
+    return stage3.select(
+        "user_id",
+        F.col("rank").cast("int"),
+        "item_id",
+        F.col("recall_rank").cast("int"),
+        "rough_score",
+        "fine_score",
+    )
+
+
+# --------------------------------------------------------------------- approximations
+
+
+def approx_distinct_viewers_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and estimated distinct viewers per video."""
+    return sketches.distinct_viewers(experiment(spark, data_dir).prepared)
+
+
+def approx_completion_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of completion per video."""
+    return sketches.completion_quantiles(experiment(spark, data_dir).prepared)
+
+
+def approx_heavy_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Videos holding over half a percent of all effective views."""
+    return sketches.heavy_items(experiment(spark, data_dir).prepared)
+
+
+def approx_popularity_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binned popularity AUC on test views."""
+    exp = experiment(spark, data_dir)
+    auc = evaluation.approx_auc(exp.popularity_scored)
+    return auc.select((F.col("positives") + F.col("negatives")).cast("long").alias("rows"), F.col("auc").alias("auc_est"))
