@@ -102,6 +102,8 @@ def quantile_splits(df: DataFrame, column: str, buckets: int, rel_err: float = 0
 
 def bucketize(df: DataFrame, column: str, splits: list[float], out: str = "_bucket") -> DataFrame:
     """Monotone bucket index of a non-null numeric column (binary search, JVM side)."""
+    if len(splits) < 3:
+        return df.withColumn(out, F.lit(0.0))
     return Bucketizer(splits=splits, inputCol=column, outputCol=out, handleInvalid="keep").transform(
         df
     )
@@ -140,7 +142,10 @@ def prefix_before(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     local = keyed.withColumn("_local", agg(value_col).over(local_w))
-    joined = local.join(totals, [*by, "_bucket"], "left")
+    # group keys may be null (a null day is a group of its own), so match them null-safely
+    totals = totals.select(*[F.col(c).alias(f"_t_{c}") for c in by], F.col("_bucket").alias("_t_bucket"), "_prior")
+    cond = [local["_bucket"] == totals["_t_bucket"]] + [local[c].eqNullSafe(totals[f"_t_{c}"]) for c in by]
+    joined = local.join(totals, cond, "left").drop(*[f"_t_{c}" for c in by], "_t_bucket")
     if how == "sum":
         combined = F.when(
             F.col("_prior").isNull() & F.col("_local").isNull(), F.lit(None)

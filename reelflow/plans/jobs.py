@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelflow.config import Params
 from reelflow.operators import evaluation, popularity, prepare, quality, rankers, recall, reports, sketches
-from reelflow.operators.split import temporal_split
+from reelflow.operators import split as splitting
 from reelflow.plans.experiment import experiment
 
 LOG_COLUMNS = [
@@ -44,7 +44,7 @@ def read_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_valid_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views with a positive video duration."""
-    return prepare.filter_valid_duration(experiment(spark, data_dir).log).select(*LOG_COLUMNS)
+    return prepare.filter_valid_duration(experiment(spark, data_dir).raw_log).select(*LOG_COLUMNS)
 
 
 def completion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +65,9 @@ def effective_view_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw view joined to its viewer's profile rows."""
+    """Every raw view joined to its viewer's profile rows, values unchanged."""
     exp = experiment(spark, data_dir)
-    return prepare.attach_user_features(exp.log, exp.users)
+    return prepare.attach_user_features(exp.raw_log, exp.users)
 
 
 def prepare_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +82,8 @@ def quarantine_dropped_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def head_interactions(spark: SparkSession, data_dir: str, n: int = 500_000) -> DataFrame:
-    """The first ``n`` raw rows in file order."""
-    return prepare.head_interactions(experiment(spark, data_dir).log, n).select(*LOG_COLUMNS)
+    """The first ``n`` raw rows in file order, values unchanged."""
+    return prepare.head_interactions(experiment(spark, data_dir).raw_log, n).select(*LOG_COLUMNS)
 
 
 # ------------------------------------------------------------------------ time split
@@ -210,7 +210,7 @@ def capped_popularity_eval(spark: SparkSession, data_dir: str, n: int = 500_000)
     capped = prepare.head_interactions(exp.log, n)
     raw_rows = capped.count()
     prepared = prepare.prepare_interactions(capped, exp.users, exp.params.completion_threshold)
-    split = temporal_split(prepared, exp.params.test_ratio)
+    split = splitting.temporal_split(prepared, exp.params.test_ratio)
     counts = popularity.popularity_counts(split.train)
     auc = evaluation.exact_auc(popularity.popularity_score(split.test, counts))
     return auc.select(
