@@ -216,6 +216,18 @@ class FineRanker:
             data.unpersist()
         return cls(encoder, model)
 
+    def save(self, path: str) -> None:
+        """Store the trees and the vocabulary under a new folder ``path``."""
+        self.model.save(f"{path.rstrip('/')}/trees")
+        self.encoder.vocabulary.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/vocabulary")
+
+    @classmethod
+    def load(cls, spark, path: str) -> "FineRanker":
+        """A ranker stored by :meth:`save`."""
+        trees = GBTClassificationModel.load(f"{path.rstrip('/')}/trees")
+        vocabulary = spark.read.parquet(f"{path.rstrip('/')}/vocabulary")
+        return cls(CategoryEncoder(vocabulary), trees)
+
     def score(self, df: DataFrame, out: str = "score", duration: Column | None = None, coded: bool = False) -> DataFrame:
         """Add ``out``: the probability of an effective view."""
         base = df if coded else self.encoder.codes(df)

@@ -669,3 +669,11 @@ BY_JOB = {
     "category_encoder_apply": CATEGORY_ENCODER_APPLY,
     "fine_features": FINE_FEATURES,
 }
+
+# building blocks for reference SQL of jobs defined elsewhere
+PREPARED_CTES = tuple(_BASE)
+
+
+def compose(ctes, select: str) -> str:
+    """A query: ``WITH`` the given common table expressions, then ``select``."""
+    return _query(list(ctes), select)

@@ -1,0 +1,34 @@
+"""Streaming jobs: the viewing log prepared, counted and scored as it arrives.
+
+Every job reads the log as a file stream in arrival order, runs with a checkpoint
+so a stop and restart neither loses nor repeats rows, and keeps its table in a
+folder the caller names.
+"""
+
+from reelflow.streaming.aggregates import (
+    HourlyItemViews,
+    item_popularity,
+    start_item_popularity,
+    start_user_engagement,
+    user_engagement,
+)
+from reelflow.streaming.cooccurrence import StreamingCooccurrence
+from reelflow.streaming.scoring import start_fine_scoring
+from reelflow.streaming.seeds import recent_seeds, start_recent_seeds
+from reelflow.streaming.source import prepared_stream, read_log_stream, run_to_end, start_prepare
+
+__all__ = [
+    "HourlyItemViews",
+    "StreamingCooccurrence",
+    "item_popularity",
+    "prepared_stream",
+    "read_log_stream",
+    "recent_seeds",
+    "run_to_end",
+    "start_fine_scoring",
+    "start_item_popularity",
+    "start_prepare",
+    "start_recent_seeds",
+    "start_user_engagement",
+    "user_engagement",
+]
