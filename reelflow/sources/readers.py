@@ -1,7 +1,9 @@
 """Readers that bind the declared schemas by column name.
 
 Parquet, ORC and JSON carry types; CSV is read as text, the null tokens ``NA``, ``NaN``
-and ``null`` become null, and values are cast by name.  Columns beyond the declared
+and ``null`` become null, and values are cast by name.  In CSV a quoted empty field
+(``""``) is the empty string, while an unquoted empty field carries no value and
+reads as null.  Columns beyond the declared
 ones pass through unchanged.  A missing required column, or one whose stored type
 cannot be cast to the declared type, is an error raised before any job runs.
 """
