@@ -28,10 +28,27 @@ from reelflow.session import materialize
 from reelflow.sources.schemas import PROFILE_COLUMNS
 
 
+# rows per range partition or bucket: about 300 MB of prepared rows in memory
+ROWS_PER_PARTITION = 2_000_000
+ROWS_PER_PARTITION_CONF = "spark.reelflow.rowsPerPartition"
+
+
 def default_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(df: DataFrame, rows: int | None = None) -> int:
+    """Range partitions for ``df``: enough that each holds a bounded number of rows.
+
+    Never fewer than ``spark.sql.shuffle.partitions``; the row target can be set with
+    ``spark.reelflow.rowsPerPartition``.  ``rows`` saves a count when it is known.
+    """
+    per_part = int(df.sparkSession.conf.get(ROWS_PER_PARTITION_CONF, str(ROWS_PER_PARTITION)))
+    if rows is None:
+        rows = df.count()
+    return max(default_partitions(df), -(-rows // max(per_part, 1)))
+
+
 def temporal_order() -> list[Column]:
     """Total time order of prepared rows.
 
@@ -52,13 +69,15 @@ def number_rows(
     within: Sequence[str] = (),
     name: str = "pos",
     partitions: int | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the row's 1-based position in ``order``, restarting per ``within`` group.
 
     The result is backed by a stored table, so positions are fixed once computed and
-    survive executor loss.
+    survive executor loss.  Without ``partitions`` the range partitions are sized by
+    :func:`partitions_for` (``rows`` saves its count when known).
     """
-    n_parts = partitions or default_partitions(df)
+    n_parts = partitions or partitions_for(df, rows)
     keys = [F.col(c).asc_nulls_first() for c in within] + list(order)
     ranged = (
         df.repartitionByRange(n_parts, *keys)
@@ -125,7 +144,7 @@ def prefix_before(
     the first get null.
     """
     agg = {"sum": F.sum, "max": F.max}[how]
-    n_buckets = buckets or default_partitions(df)
+    n_buckets = buckets or partitions_for(df)
     splits = quantile_splits(df, order_col, n_buckets)
     keyed = bucketize(df.withColumn("_ord", F.col(order_col).cast("double")), "_ord", splits)
 

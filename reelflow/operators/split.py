@@ -20,9 +20,9 @@ def split_cut(rows: int, test_ratio: float = 0.2) -> int:
     return int(float(rows) * (1.0 - float(test_ratio)))
 
 
-def sort_by_time(prepared: DataFrame) -> DataFrame:
+def sort_by_time(prepared: DataFrame, rows: int | None = None) -> DataFrame:
     """Prepared rows with ``pos``, their 1-based position in the total time order."""
-    return number_rows(prepared, temporal_order(), name="pos")
+    return number_rows(prepared, temporal_order(), name="pos", rows=rows)
 
 
 @dataclass
@@ -44,8 +44,8 @@ class TemporalSplit:
 
 def temporal_split(prepared: DataFrame, test_ratio: float = 0.2) -> TemporalSplit:
     """Number prepared rows in time order; the first ``cut`` positions are train."""
-    positioned = sort_by_time(prepared)
-    rows = positioned.count()
+    rows = prepared.count()
+    positioned = sort_by_time(prepared, rows)
     cut = split_cut(rows, test_ratio)
     split = F.when(F.col("pos") <= F.lit(cut), F.lit("train")).otherwise(F.lit("test"))
     table = positioned.select("pos", split.alias("split"), *prepared.columns)

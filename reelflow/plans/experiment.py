@@ -118,3 +118,8 @@ def experiment(spark: SparkSession, data_dir: str, params: Params = Params()) ->
         found = Experiment(spark, data_dir, params)
         _REGISTRY[key] = found
     return found
+
+
+def forget_experiments() -> None:
+    """Drop every cached experiment, so the next job builds its inputs and models afresh."""
+    _REGISTRY.clear()
