@@ -185,6 +185,7 @@ def fine_feature_columns(duration: Column | None = None) -> list[Column]:
 
 
 TREE_INPUTS = ["f_feat1", "f_feat2", "f_search", "f_reco", "f_duration"]
+TREE_ROWS_PER_PARTITION = 50_000
 
 
 @dataclass
@@ -198,8 +199,15 @@ class FineRanker:
     def fit(cls, train: DataFrame, encoder: CategoryEncoder, params: Params = Params()) -> "FineRanker":
         coded = encoder.codes(train)
         rows = coded.select(*fine_feature_columns(), F.col("is_effective").cast("double").alias("label"))
-        compressed = rows.groupBy(*TREE_INPUTS, "label").agg(F.count(F.lit(1)).cast("double").alias("w"))
-        data = VectorAssembler(inputCols=TREE_INPUTS, outputCol="features").transform(compressed).persist()
+        compressed = rows.groupBy(*TREE_INPUTS, "label").agg(F.count(F.lit(1)).cast("double").alias("w")).persist()
+        n_rows = compressed.count()
+        # every boosting round runs a few jobs over this table: partitions of about
+        # TREE_ROWS_PER_PARTITION rows keep per-task overhead low at any size
+        spark = compressed.sparkSession
+        parts = max(1, min(-(-n_rows // TREE_ROWS_PER_PARTITION), 2 * spark.sparkContext.defaultParallelism))
+        assembled = VectorAssembler(inputCols=TREE_INPUTS, outputCol="features").transform(compressed)
+        data = assembled.repartition(parts).persist()
+        compressed.unpersist()
         try:
             model = GBTClassifier(
                 featuresCol="features",

@@ -80,7 +80,7 @@ def user_item_counts(positives: DataFrame) -> DataFrame:
 
 
 def item_cooccurrence(positives: DataFrame, pair_chunk: int = 512) -> DataFrame:
-    """Directed co-occurrence edges with ``weight`` and the tie key ``first_seen``.
+    """Directed co-occurrence edges with ``weight`` and the tie key ``(first_user, first_pos)``.
 
     ``weight(a, b) = sum_u c(u,a) * c(u,b)`` for ``a != b`` and ``c(u,a) * (c(u,a) - 1)``
     for ``a == b``; only positive weights are edges.
@@ -117,20 +117,24 @@ def item_cooccurrence(positives: DataFrame, pair_chunk: int = 512) -> DataFrame:
             F.col("a").alias("item_id"),
             F.col("b").alias("neighbor_id"),
             F.when(same, F.col("ca") * (F.col("ca") - 1)).otherwise(F.col("ca") * F.col("cb")).alias("w"),
-            F.struct(
-                F.col("user_id").alias("user_id"),
-                F.when(same, F.col("a_p2")).otherwise(F.col("b_p1")).alias("p"),
-            ).alias("fs"),
+            "user_id",
+            F.when(same, F.col("a_p2")).otherwise(F.col("b_p1")).alias("p"),
         )
     )
+    # each user contributes one row per edge, so the position at the smallest user is
+    # the first-seen position; both aggregates keep primitive buffers (hash aggregation)
     return pairs.groupBy("item_id", "neighbor_id").agg(
-        F.sum("w").cast("long").alias("weight"), F.min("fs").alias("first_seen")
+        F.sum("w").cast("long").alias("weight"),
+        F.min("user_id").alias("first_user"),
+        F.min_by("p", "user_id").alias("first_pos"),
     )
 
 
 def item_neighbors(edges: DataFrame, size: int = 20) -> DataFrame:
     """Each video's ``size`` heaviest edges, ties to the neighbour met first; rank 1..size."""
-    best = Window.partitionBy("item_id").orderBy(F.col("weight").desc(), F.col("first_seen").asc())
+    best = Window.partitionBy("item_id").orderBy(
+        F.col("weight").desc(), F.col("first_user").asc(), F.col("first_pos").asc()
+    )
     return (
         edges.withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= size)
@@ -220,19 +224,31 @@ def filled_candidates(
 
 @dataclass
 class RecallModel:
-    """The neighbour graph and the fallback pool, both fitted on train only."""
+    """The neighbour graph and the fallback pool, both fitted on train only.
+
+    Only the neighbour table (at most ``neighbors`` rows per video) is stored when
+    fitting; the full edge table, which grows with the square of history lengths, is
+    computed and stored only when a job asks for it.
+    """
 
-    edges: DataFrame
     neighbors: DataFrame
     pool: FallbackPool
     train: DataFrame
     params: Params
+    _edges: DataFrame | None = None
 
     @classmethod
     def fit(cls, train: DataFrame, pool: FallbackPool, params: Params = Params()) -> "RecallModel":
-        edges = materialize(item_cooccurrence(positive_rows(train), params.pair_chunk), "edges")
+        edges = item_cooccurrence(positive_rows(train), params.pair_chunk)
         neighbors = materialize(item_neighbors(edges, params.neighbors), "neighbors")
-        return cls(edges=edges, neighbors=neighbors, pool=pool, train=train, params=params)
+        return cls(neighbors=neighbors, pool=pool, train=train, params=params)
+
+    @property
+    def edges(self) -> DataFrame:
+        """Every edge with its weight and tie key, stored on first use."""
+        if self._edges is None:
+            self._edges = materialize(item_cooccurrence(positive_rows(self.train), self.params.pair_chunk), "edges")
+        return self._edges
 
     def model_table(self) -> DataFrame:
         """Neighbour rows and pool rows in one table, tagged by ``kind``."""

@@ -308,7 +308,9 @@ def positive_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directed co-occurrence weights between videos."""
-    return experiment(spark, data_dir).recall.edges.select("item_id", "neighbor_id", "weight")
+    exp = experiment(spark, data_dir)
+    edges = recall.item_cooccurrence(recall.positive_rows(exp.train), exp.params.pair_chunk)
+    return edges.select("item_id", "neighbor_id", "weight")
 
 
 def item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,7 +393,8 @@ def cooccurrence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of the item graph and the longest positive history."""
     exp = experiment(spark, data_dir)
     model = exp.recall
-    edges = model.edges.agg(
+    graph = recall.item_cooccurrence(recall.positive_rows(exp.train), exp.params.pair_chunk)
+    edges = graph.agg(
         F.count(F.lit(1)).alias("edges"),
         F.count(F.when(F.col("item_id") == F.col("neighbor_id"), 1)).alias("self_edges"),
         F.coalesce(F.sum("weight"), F.lit(0)).alias("weight_sum"),
