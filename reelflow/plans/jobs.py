@@ -8,11 +8,20 @@ train side of the time split only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.config import Params
-from reelflow.operators import evaluation, popularity, prepare, quality, rankers, recall, reports, sketches
+from reelflow.operators import (
+    cascade,
+    evaluation,
+    popularity,
+    prepare,
+    quality,
+    rankers,
+    recall,
+    reports,
+    sketches,
+)
 from reelflow.operators import split as splitting
 from reelflow.plans.experiment import experiment
 
@@ -564,40 +573,46 @@ def model_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cascade_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten videos per requesting user with a profile: recall 100, rough 50, fine 10.
+    """Ten videos per requesting user with a profile: recall 100, rough 50, fine 10."""
+    exp = experiment(spark, data_dir)
+    return cascade.cascade_recommend(
+        exp.request_users, exp.users, exp.recall, exp.rough, exp.fine, exp.item_stats, exp.params
+    )
+
 
-    Candidates carry the user's profile (one profile row when several) and, as
-    duration, the video's mean train duration (0 when unseen).
+def cascade_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of test effective (user, video) pairs among the user's ten cascade picks.
+
+    The cascade runs, with everything fitted on train, for every user holding such a
+    pair; it checks offline what the whole recall, rough and fine chain delivers.
     """
     exp = experiment(spark, data_dir)
-    p: Params = exp.params
-    users = exp.request_users.join(exp.users.select("user_id"), "user_id", "left_semi")
-    profile_cols = ["onehot_feat1", "onehot_feat2", "search_active_level", "reco_active_level"]
-    profile = exp.users.groupBy("user_id").agg(
-        F.min(F.struct(*profile_cols)).alias("_p")
-    ).select("user_id", *[F.col(f"_p.{c}").alias(c) for c in profile_cols])
-    stage1 = exp.recall.retrieve(users, p.candidates).select(
-        "user_id", F.col("rank").alias("recall_rank"), "item_id"
+    pairs = _test_pairs(exp)
+    picks = cascade.cascade_recommend(
+        pairs.select("user_id").distinct(), exp.users, exp.recall, exp.rough, exp.fine, exp.item_stats, exp.params
     )
-    durations = exp.item_stats.select("item_id", F.col("avg_duration").alias("_dur"))
-    cands = (
-        stage1.join(profile, "user_id")
-        .join(durations, "item_id", "left")
-        .withColumn("_dur", F.coalesce(F.col("_dur"), F.lit(0.0)))
-        .withColumn("rough_score", exp.rough.score(F.col("_dur")))
+    hits = pairs.join(
+        picks.select("user_id", "item_id").withColumn("_hit", F.lit(1)), ["user_id", "item_id"], "left"
     )
-    by_rough = Window.partitionBy("user_id").orderBy(F.col("rough_score").desc(), F.col("recall_rank").asc())
-    stage2 = cands.withColumn("_r2", F.row_number().over(by_rough)).where(F.col("_r2") <= p.rough_keep)
-    scored = exp.fine.score(stage2, out="fine_score", duration=F.col("_dur"))
-    by_fine = Window.partitionBy("user_id").orderBy(F.col("fine_score").desc(), F.col("_r2").asc())
-    stage3 = scored.withColumn("rank", F.row_number().over(by_fine)).where(F.col("rank") <= p.fine_keep)
-    return stage3.select(
-        "user_id",
-        F.col("rank").cast("int"),
-        "item_id",
-        F.col("recall_rank").cast("int"),
-        "rough_score",
-        "fine_score",
+    return hits.agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.countDistinct("user_id").alias("users"),
+        F.count(F.col("_hit")).alias("hits"),
+    ).select(
+        F.col("pairs").cast("long"),
+        F.col("users").cast("long"),
+        F.col("hits").cast("long"),
+        F.when(F.col("pairs") > 0, F.col("hits") / F.col("pairs")).alias("hit_rate"),
+    )
+
+
+def ranker_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fine-ranker feature's share of the boosted trees' total split gain."""
+    model = experiment(spark, data_dir).fine.model
+    shares = model.featureImportances.toArray().tolist()
+    return spark.createDataFrame(
+        [(name, float(share)) for name, share in zip(rankers.FINE_FEATURES, shares)],
+        "feature string, importance double",
     )
 
 

@@ -93,3 +93,27 @@ def test_split_laws(spark, small_dir):
     assert sorted(r[0] for r in table.select("row_id").distinct().collect()) == sorted(
         r[0] for r in prepare.prepare_interactions(exp.log, exp.users).select("row_id").distinct().collect()
     )
+
+
+def test_cascade_laws(spark, small_dir):
+    from reelflow.operators import cascade
+
+    exp = Experiment(spark, small_dir, Params(gbt_rounds=5))
+    users = exp.request_users
+    picks = cascade.cascade_recommend(users, exp.users, exp.recall, exp.rough, exp.fine, exp.item_stats, exp.params)
+    recalled = exp.recall.retrieve(users, exp.params.candidates).select(
+        "user_id", "item_id", F.col("rank").alias("expected_rank")
+    )
+    rows = picks.join(recalled, ["user_id", "item_id"], "left").collect()
+    assert rows and all(r["expected_rank"] == r["recall_rank"] for r in rows)
+    assert all(0.0 <= r["rough_score"] <= 1.0 and 0.0 <= r["fine_score"] <= 1.0 for r in rows)
+    per_user = {}
+    for r in rows:
+        per_user.setdefault(r["user_id"], []).append(r)
+    profiled = {r["user_id"] for r in exp.users.select("user_id").collect()}
+    assert set(per_user) <= profiled
+    for user_rows in per_user.values():
+        assert sorted(r["rank"] for r in user_rows) == list(range(1, len(user_rows) + 1))
+        assert len({r["item_id"] for r in user_rows}) == len(user_rows) <= 10
+        ordered = sorted(user_rows, key=lambda r: r["rank"])
+        assert all(a["fine_score"] >= b["fine_score"] for a, b in zip(ordered, ordered[1:]))
