@@ -70,17 +70,21 @@ def number_rows(
     name: str = "pos",
     partitions: int | None = None,
     rows: int | None = None,
+    range_keys: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the row's 1-based position in ``order``, restarting per ``within`` group.
 
     The result is backed by a stored table, so positions are fixed once computed and
     survive executor loss.  Without ``partitions`` the range partitions are sized by
-    :func:`partitions_for` (``rows`` saves its count when known).
+    :func:`partitions_for` (``rows`` saves its count when known).  ``range_keys``
+    limits range partitioning to the first keys of ``order`` when they already spread
+    rows evenly; rows tied on them share a partition and the full order sorts them.
     """
     n_parts = partitions or partitions_for(df, rows)
     keys = [F.col(c).asc_nulls_first() for c in within] + list(order)
+    spread = keys if range_keys is None else keys[: len(within) + range_keys]
     ranged = (
-        df.repartitionByRange(n_parts, *keys)
+        df.repartitionByRange(n_parts, *spread)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
@@ -98,6 +102,8 @@ def number_rows(
         "_first",
         F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_before"),
     )
+    # stored once, so later readers of the numbered table never re-aggregate it
+    runs = materialize(runs, "offsets")
     if not within:
         # one row per partition: a size bounded by the partition count
         runs = F.broadcast(runs)

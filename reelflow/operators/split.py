@@ -22,7 +22,8 @@ def split_cut(rows: int, test_ratio: float = 0.2) -> int:
 
 def sort_by_time(prepared: DataFrame, rows: int | None = None) -> DataFrame:
     """Prepared rows with ``pos``, their 1-based position in the total time order."""
-    return number_rows(prepared, temporal_order(), name="pos", rows=rows)
+    # (timestamp, row_id) spreads rows evenly; only profile-doubled copies tie on it
+    return number_rows(prepared, temporal_order(), name="pos", rows=rows, range_keys=2)
 
 
 @dataclass
