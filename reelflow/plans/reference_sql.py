@@ -319,6 +319,22 @@ POPULARITY_BASELINE_EVAL = _query(
     "SELECT (SELECT cut FROM cut) AS train_rows, (SELECT n - cut FROM cut) AS test_rows, auc FROM auc",
 )
 
+def capped_popularity_eval_sql(n: int = 500_000) -> str:
+    """The baseline evaluation over only the ``n`` log rows with the smallest row_id."""
+    capped_log = _LOG.replace(
+        "FROM interactions", f"FROM (SELECT * FROM interactions ORDER BY row_id LIMIT {int(n)})"
+    )
+    return _query(
+        [capped_log, _LABELLED, _PREPARED, _SPLIT, _POPULARITY, _auc("pop_scored")],
+        f"""
+SELECT (SELECT least(count(*), {int(n)}) FROM interactions) AS raw_rows,
+       (SELECT cut FROM cut) AS train_rows, (SELECT n - cut FROM cut) AS test_rows, auc FROM auc
+""",
+    )
+
+
+CAPPED_POPULARITY_EVAL = capped_popularity_eval_sql()
+
 ROC_AUC = _query([*_POP_BASE, _auc("rate_scored")], "SELECT positives, negatives, auc FROM auc")
 
 AUC_LIFT = _query(
@@ -636,6 +652,7 @@ BY_JOB = {
     "popularity_recommend": POPULARITY_RECOMMEND,
     "fallback_pool": FALLBACK_POOL,
     "popularity_baseline_eval": POPULARITY_BASELINE_EVAL,
+    "capped_popularity_eval": CAPPED_POPULARITY_EVAL,
     "roc_auc": ROC_AUC,
     "auc_lift": AUC_LIFT,
     "popularity_auc_by_day": POPULARITY_AUC_BY_DAY,
