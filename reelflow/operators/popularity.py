@@ -59,6 +59,8 @@ def popularity_rank(counts: DataFrame) -> DataFrame:
 
 def popularity_top(counts: DataFrame, k: int) -> list[tuple[int, int]]:
     """The ``k`` most popular videos as ``(item_id, score)``, best first (bounded by ``k``)."""
+    if k > MAX_LITERAL_ROWS:
+        raise ValueError(f"k = {k} is longer than a recommendation list may be ({MAX_LITERAL_ROWS})")
     rows = counts.orderBy(F.col("score").desc(), F.col("item_id").asc()).limit(k).collect()
     return [(r["item_id"], r["score"]) for r in rows]
 
@@ -71,8 +73,18 @@ def popularity_score(test: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+# longest list that may travel inside a query plan as a literal
+MAX_LITERAL_ROWS = 10_000
+
+
 def ranked_list_column(entries: list[tuple], fields: list[tuple[str, T.DataType]]):
-    """A literal array of structs holding a small, bounded ranked list."""
+    """A literal array of structs holding a small, bounded ranked list.
+
+    Lists are top-k lists and the fallback pool, whose length is a parameter; the
+    bound keeps every task's copy of the plan small.
+    """
+    if len(entries) > MAX_LITERAL_ROWS:
+        raise ValueError(f"a ranked list of {len(entries)} rows is longer than {MAX_LITERAL_ROWS}")
     structs = [
         F.struct(*[F.lit(v).cast(t).alias(name) for v, (name, t) in zip(entry, fields)])
         for entry in entries
@@ -117,6 +129,8 @@ class FallbackPool:
 
 def fallback_pool(train: DataFrame, size: int = 100) -> FallbackPool:
     """The ``size`` videos with most effective train views (sum of the label), ties by id."""
+    if size > MAX_LITERAL_ROWS:
+        raise ValueError(f"a pool of {size} videos is longer than {MAX_LITERAL_ROWS}")
     sums = (
         train.where(F.col("item_id").isNotNull())
         .groupBy("item_id")

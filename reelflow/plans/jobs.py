@@ -559,7 +559,7 @@ def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole experiment: summary, both AUCs, lift and verdict."""
+    """The whole experiment: summary, both AUCs, lift and whether the trees beat popularity."""
     exp = experiment(spark, data_dir)
     summary = reports.dataset_summary(exp.split).first()
     base = evaluation.exact_auc(exp.popularity_scored).first()["auc"]
