@@ -43,7 +43,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def build_session(master: str | None = None, app: str = "reelflow") -> SparkSession:
-    """A session with adaptive execution and skew-join splitting switched on."""
+    """A session with adaptive execution, skew-join splitting and RocksDB streaming state.
+
+    Streaming jobs keep one state row per video, per (user, video) pair or per user;
+    RocksDB keeps that state on local disk with changelog checkpoints instead of in
+    executor memory.
+    """
     builder = (
         SparkSession.builder.appName(app)
         .config("spark.sql.adaptive.enabled", "true")
@@ -51,6 +56,11 @@ def build_session(master: str | None = None, app: str = "reelflow") -> SparkSess
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     if master:
         builder = builder.master(master)

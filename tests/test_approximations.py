@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from reelflow.functions import labels
-from reelflow.operators import evaluation
 from reelflow.plans import jobs
 from reelflow.plans.experiment import experiment
 
