@@ -8,7 +8,7 @@ train side of the time split only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.operators import (
@@ -606,6 +606,53 @@ def cascade_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hit_rate_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall, cascade and popularity hit rates per feed activity level of the viewer.
+
+    Test effective (user, video) pairs are grouped by the ``reco_active_level`` their
+    views carry after the profile join, so a user whose profile copies disagree counts
+    under each of their levels, and a missing level forms its own group.  Every user
+    holding such a pair gets 100 recall candidates and ten cascade picks, all fitted
+    on train; the popularity baseline offers everyone the same top ten.  The figures
+    show which users the item graph and the rankers serve, and which live on the
+    fallback of popular videos.
+    """
+    exp = experiment(spark, data_dir)
+    pairs = (
+        exp.test.where((F.col("is_effective") == 1) & F.col("item_id").isNotNull())
+        .select("user_id", "item_id", "reco_active_level")
+        .distinct()
+    )
+    users = pairs.select("user_id").distinct()
+    recalled = exp.recall.retrieve(users, exp.params.candidates).select(
+        "user_id", "item_id", F.lit(1).alias("_recall")
+    )
+    picked = cascade.cascade_recommend(
+        users, exp.users, exp.recall, exp.rough, exp.fine, exp.item_stats, exp.params
+    ).select("user_id", "item_id", F.lit(1).alias("_cascade"))
+    top = [item for item, _ in popularity.popularity_top(exp.popularity_counts, exp.params.popular_k)]
+    popular = F.col("item_id").isin(top) if top else F.lit(False)
+    flagged = pairs.join(recalled, ["user_id", "item_id"], "left").join(picked, ["user_id", "item_id"], "left")
+    counts = flagged.groupBy("reco_active_level").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.countDistinct("user_id").alias("users"),
+        F.count("_recall").alias("recall_hits"),
+        F.count("_cascade").alias("cascade_hits"),
+        F.count(F.when(popular, 1)).alias("popularity_hits"),
+    )
+
+    def rate(hits: str) -> Column:
+        return (F.col(hits) / F.col("pairs")).alias(hits.replace("_hits", "_hit_rate"))
+
+    return counts.select(
+        F.col("reco_active_level").cast("int"),
+        *[F.col(c).cast("long") for c in ("pairs", "users", "recall_hits", "cascade_hits", "popularity_hits")],
+        rate("recall_hits"),
+        rate("cascade_hits"),
+        rate("popularity_hits"),
+    ).orderBy(F.col("reco_active_level").asc_nulls_first())
+
+
 def ranker_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fine-ranker feature's share of the boosted trees' total split gain."""
     model = experiment(spark, data_dir).fine.model

@@ -53,3 +53,49 @@ def test_feature_importance_and_cascade_hits(spark, mid_dir):
     assert math.isclose(hits["hit_rate"], hits["hits"] / hits["pairs"])
     trees = jobs.fine_ranker_fit(spark, mid_dir).collect()
     assert len(trees) == 100 and all(r["depth"] <= 3 for r in trees)
+
+
+def test_hit_rates_by_activity_match_brute_force(spark, mid_dir):
+    from reelflow.operators import cascade, popularity
+    from reelflow.plans.experiment import experiment
+
+    got = jobs.hit_rate_by_activity(spark, mid_dir).toPandas()
+    exp = experiment(spark, mid_dir)
+    # filtered before pandas sees it: a null id would turn 64-bit ids into floats
+    test = (
+        jobs.prepare_and_split(spark, mid_dir)
+        .where("split = 'test' AND is_effective = 1 AND item_id IS NOT NULL")
+        .select("user_id", "item_id", "reco_active_level")
+        .toPandas()
+    )
+    pairs = test.drop_duplicates()
+    users = spark.createDataFrame(pairs[["user_id"]].drop_duplicates())
+    recalled = exp.recall.retrieve(users, exp.params.candidates).select("user_id", "item_id").toPandas()
+    picks = (
+        cascade.cascade_recommend(users, exp.users, exp.recall, exp.rough, exp.fine, exp.item_stats, exp.params)
+        .select("user_id", "item_id")
+        .toPandas()
+    )
+    top = {item for item, _ in popularity.popularity_top(exp.popularity_counts, exp.params.popular_k)}
+    keys = ["user_id", "item_id"]
+    flags = pairs.merge(recalled.assign(recall=1), on=keys, how="left").merge(
+        picks.assign(picked=1), on=keys, how="left"
+    )
+    flags["popular"] = flags["item_id"].isin(top)
+    flags["level"] = flags["reco_active_level"].fillna(-1)
+    want = flags.groupby("level").agg(
+        pairs=("user_id", "size"),
+        users=("user_id", "nunique"),
+        recall_hits=("recall", "count"),
+        cascade_hits=("picked", "count"),
+        popularity_hits=("popular", "sum"),
+    )
+    got["level"] = got["reco_active_level"].fillna(-1)
+    got = got.set_index("level")
+    assert sorted(got.index) == sorted(want.index)
+    for column in ["pairs", "users", "recall_hits", "cascade_hits", "popularity_hits"]:
+        assert (got[column].astype(int) == want.loc[got.index, column].astype(int)).all(), column
+    assert (got["cascade_hits"] <= got["recall_hits"]).all()
+    assert ((got["recall_hit_rate"] - got["recall_hits"] / got["pairs"]).abs() < 1e-12).all()
+    # profile copies that disagree put a pair under two levels, never fewer
+    assert got["pairs"].sum() >= jobs.recall_hit_rate(spark, mid_dir).first()["pairs"]
