@@ -572,6 +572,31 @@ def model_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     return row.select("*", *evaluation.lift_columns())
 
 
+def model_contrast_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The experiment's comparison per UTC day of the test period.
+
+    For each test day: rows, positives, the popularity AUC, the boosted-tree AUC, the
+    lift in percent and whether the trees win, all with the models fitted on train.
+    A lead that shrinks over the later days shows the models ageing.  Rows without a
+    timestamp form one group with a null day.  Each side is one row per day, so the
+    two are joined after aggregation.
+    """
+    exp = experiment(spark, data_dir)
+    day = reports.utc_day()
+    base = evaluation.exact_auc(exp.popularity_scored.withColumn("day", day), by=["day"])
+    adv = evaluation.exact_auc(_fine_scored(exp, exp.test).withColumn("day", day), by=["day"])
+    joined = base.alias("b").join(adv.alias("a"), F.col("b.day").eqNullSafe(F.col("a.day")), "full_outer")
+    return joined.select(
+        F.coalesce(F.col("b.day"), F.col("a.day")).alias("day"),
+        (F.coalesce(F.col("b.positives"), F.col("a.positives")) + F.coalesce(F.col("b.negatives"), F.col("a.negatives")))
+        .cast("long")
+        .alias("rows"),
+        F.coalesce(F.col("b.positives"), F.col("a.positives")).cast("long").alias("positives"),
+        F.col("b.auc").alias("base_auc"),
+        F.col("a.auc").alias("adv_auc"),
+    ).select("*", *evaluation.lift_columns()).orderBy(F.col("day").asc_nulls_first())
+
+
 def cascade_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten videos per requesting user with a profile: recall 100, rough 50, fine 10."""
     exp = experiment(spark, data_dir)

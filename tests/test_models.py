@@ -99,3 +99,47 @@ def test_hit_rates_by_activity_match_brute_force(spark, mid_dir):
     assert ((got["recall_hit_rate"] - got["recall_hits"] / got["pairs"]).abs() < 1e-12).all()
     # profile copies that disagree put a pair under two levels, never fewer
     assert got["pairs"].sum() >= jobs.recall_hit_rate(spark, mid_dir).first()["pairs"]
+
+
+def test_contrast_by_day_matches_rank_sums(spark, mid_dir):
+    def day_key(day):
+        return "null" if day is None or day != day else str(day)
+
+    got = jobs.model_contrast_by_day(spark, mid_dir).toPandas()
+    got["key"] = got["day"].map(day_key)
+    got = got.set_index("key")
+    by_day = jobs.popularity_auc_by_day(spark, mid_dir).toPandas()
+    by_day["key"] = by_day["day"].map(day_key)
+    by_day = by_day.set_index("key")
+    assert sorted(got.index) == sorted(by_day.index)
+    assert (got["rows"] == by_day.loc[got.index, "rows"]).all()
+    assert (got["positives"] == by_day.loc[got.index, "positives"]).all()
+    same = got["base_auc"].fillna(-1.0) == by_day.loc[got.index, "auc"].fillna(-1.0)
+    assert same.all()
+
+    scores = jobs.fine_ranker_score(spark, mid_dir).where("split = 'test'").join(
+        jobs.sort_by_time(spark, mid_dir).select("pos", "timestamp"), "pos"
+    )
+    # the day as a string key, filtered to test rows before pandas sees the ids
+    scores = scores.selectExpr(
+        "CAST(date_from_unix_date(CAST(floor(timestamp / 86400000) AS INT)) AS STRING) AS key",
+        "is_effective",
+        "score",
+    ).toPandas()
+    scores["key"] = scores["key"].map(day_key)
+    for key, rows in scores.groupby("key"):
+        p = int((rows["is_effective"] == 1).sum())
+        n = len(rows) - p
+        want = None
+        if p and n:
+            ranks = rows["score"].rank(method="average")
+            want = (ranks[rows["is_effective"] == 1].sum() - p * (p + 1) / 2) / (p * n)
+        have = got.loc[key, "adv_auc"]
+        if want is None:
+            assert have is None or math.isnan(have)
+        else:
+            assert math.isclose(have, want, rel_tol=1e-9, abs_tol=1e-12), key
+    both = got.dropna(subset=["base_auc", "adv_auc"])
+    assert ((both["lift_pct"] - (both["adv_auc"] - both["base_auc"]) / both["base_auc"] * 100).abs() < 1e-9).all()
+    assert (both["improved"] == (both["adv_auc"] > both["base_auc"])).all()
+    assert got["rows"].sum() == jobs.dataset_summary(spark, mid_dir).first()["test_rows"]
