@@ -649,12 +649,11 @@ def hit_rate_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     users = pairs.select("user_id").distinct()
-    recalled = exp.recall.retrieve(users, exp.params.candidates).select(
-        "user_id", "item_id", F.lit(1).alias("_recall")
+    lists = exp.recall.retrieve(users, exp.params.candidates)
+    recalled = lists.select("user_id", "item_id", F.lit(1).alias("_recall"))
+    picked = cascade.rank_candidates(lists, exp.users, exp.rough, exp.fine, exp.item_stats, exp.params).select(
+        "user_id", "item_id", F.lit(1).alias("_cascade")
     )
-    picked = cascade.cascade_recommend(
-        users, exp.users, exp.recall, exp.rough, exp.fine, exp.item_stats, exp.params
-    ).select("user_id", "item_id", F.lit(1).alias("_cascade"))
     top = [item for item, _ in popularity.popularity_top(exp.popularity_counts, exp.params.popular_k)]
     popular = F.col("item_id").isin(top) if top else F.lit(False)
     flagged = pairs.join(recalled, ["user_id", "item_id"], "left").join(picked, ["user_id", "item_id"], "left")
