@@ -154,6 +154,16 @@ def prefix_before(
     splits = quantile_splits(df, order_col, n_buckets)
     keyed = bucketize(df.withColumn("_ord", F.col(order_col).cast("double")), "_ord", splits)
 
+    local_w = (
+        Window.partitionBy(*by, "_bucket")
+        .orderBy(order_col)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    local = keyed.withColumn("_local", agg(value_col).over(local_w))
+    if len(splits) < 3:
+        # one bucket: nothing lies before it, so the window alone is the answer
+        return local.withColumn(out, F.col("_local")).drop("_ord", "_bucket", "_local")
+
     totals = keyed.groupBy(*by, "_bucket").agg(agg(value_col).alias("_bucket_total"))
     prior_w = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy("_bucket")
     prior_w = prior_w.rowsBetween(Window.unboundedPreceding, -1)
@@ -161,12 +171,6 @@ def prefix_before(
     if not by:
         totals = F.broadcast(totals)
 
-    local_w = (
-        Window.partitionBy(*by, "_bucket")
-        .orderBy(order_col)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    local = keyed.withColumn("_local", agg(value_col).over(local_w))
     # group keys may be null (a null day is a group of its own), so match them null-safely
     totals = totals.select(*[F.col(c).alias(f"_t_{c}") for c in by], F.col("_bucket").alias("_t_bucket"), "_prior")
     cond = [local["_bucket"] == totals["_t_bucket"]] + [local[c].eqNullSafe(totals[f"_t_{c}"]) for c in by]

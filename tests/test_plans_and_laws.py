@@ -36,6 +36,28 @@ def test_batch_plans_stay_in_the_jvm(spark, small_dir, name):
     assert not any(op in plan for op in PYTHON_OPERATORS), plan
 
 
+PAIRING_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin")
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_popularity_auc",
+        "popularity_auc_by_day",
+        "popularity_recommend",
+        "fallback_fill",
+        "item_cooccurrence",
+        "recall_hit_rate",
+        "hit_rate_by_activity",
+        "model_contrast_by_day",
+    ],
+)
+def test_batch_plans_join_on_keys(spark, small_dir, name):
+    # every join has equality keys: no plan pairs all rows of one side with the other
+    plan = _plan(getattr(jobs, name)(spark, small_dir))
+    assert not any(op in plan for op in PAIRING_OPERATORS), plan
+
+
 def test_scans_prune_columns_and_push_filters(spark, small_dir):
     log = readers.read_interactions(spark, readers.table_path(small_dir, "interactions"))
     narrow = log.where(F.col("user_id") == 5).select("row_id", "item_id")
