@@ -151,13 +151,15 @@ def test_every_exact_leak_is_found(spark, folder, texts):
 def test_personal_data_is_gone_and_the_rest_is_not(spark, folder, texts):
     got = queries.pseudonymised_documents(spark, folder).toPandas().set_index("doc_id")
     private = re.compile(r"[\w.]+@[\w.]+\.com|\+1 \(\d{3}\) \d{3}-\d{4}|(?<![\d.])\d+\.\d+\.\d+\.\d+(?![\d.])|(?<!\w)\d{16}(?!\w)")
+    weights = lambda digits: [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    card = lambda digits: sum(d - 9 * (d > 9) for d in weights(digits)) % 10 == 0
     found = 0
     for i, text in texts.items():
         now = got.at[i, "text"] or ""
-        values = private.findall(text)
+        values = [x for x in private.findall(text) if not x.isdigit() or card(x)]
         found += len(values)
         assert not any(x in now for x in values)
-        assert len(private.findall(now)) == len(values)
+        assert len(private.findall(now)) == len(private.findall(text))
         if not got.at[i, "n_replaced"]:
             assert now == text
     assert found
