@@ -151,18 +151,20 @@ def prefix_before(
     """
     agg = {"sum": F.sum, "max": F.max}[how]
     n_buckets = buckets or partitions_for(df)
-    splits = quantile_splits(df, order_col, n_buckets)
-    keyed = bucketize(df.withColumn("_ord", F.col(order_col).cast("double")), "_ord", splits)
-
+    if n_buckets > 1:
+        ranged = df.repartitionByRange(n_buckets, order_col).withColumn("_bucket", F.spark_partition_id())
+        keyed = materialize(ranged, "ranges")
+    else:
+        keyed = df.withColumn("_bucket", F.lit(0))
     local_w = (
         Window.partitionBy(*by, "_bucket")
         .orderBy(order_col)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     local = keyed.withColumn("_local", agg(value_col).over(local_w))
-    if len(splits) < 3:
+    if n_buckets <= 1:
         # one bucket: nothing lies before it, so the window alone is the answer
-        return local.withColumn(out, F.col("_local")).drop("_ord", "_bucket", "_local")
+        return local.withColumn(out, F.col("_local")).drop("_bucket", "_local")
 
     totals = keyed.groupBy(*by, "_bucket").agg(agg(value_col).alias("_bucket_total"))
     prior_w = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy("_bucket")
@@ -181,7 +183,7 @@ def prefix_before(
         ).otherwise(F.coalesce(F.col("_prior"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0)))
     else:
         combined = F.greatest(F.col("_prior"), F.col("_local"))
-    return joined.withColumn(out, combined).drop("_ord", "_bucket", "_prior", "_local")
+    return joined.withColumn(out, combined).drop("_bucket", "_prior", "_local")
 
 
 def kth_smallest(df: DataFrame, column: str, k: int, fanout: int = 1024, exact_band: int = 200_000):

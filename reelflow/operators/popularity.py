@@ -13,9 +13,10 @@ lists use Spark's bounded take-ordered plan; the full ranking uses exact numberi
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,8 +60,6 @@ def popularity_rank(counts: DataFrame) -> DataFrame:
 
 def popularity_top(counts: DataFrame, k: int) -> list[tuple[int, int]]:
     """The ``k`` most popular videos as ``(item_id, score)``, best first (bounded by ``k``)."""
-    if k > MAX_LITERAL_ROWS:
-        raise ValueError(f"k = {k} is longer than a recommendation list may be ({MAX_LITERAL_ROWS})")
     rows = counts.orderBy(F.col("score").desc(), F.col("item_id").asc()).limit(k).collect()
     return [(r["item_id"], r["score"]) for r in rows]
 
@@ -73,26 +72,17 @@ def popularity_score(test: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-# longest list that may travel inside a query plan as a literal
-MAX_LITERAL_ROWS = 10_000
+def ranked_list_column(entries: list[tuple], fields: list[tuple[str, T.DataType]]) -> Column:
+    """A constant array of structs holding a ranked list, such as a top-k list or the pool.
 
-
-def ranked_list_column(entries: list[tuple], fields: list[tuple[str, T.DataType]]):
-    """A literal array of structs holding a small, bounded ranked list.
-
-    Lists are top-k lists and the fallback pool, whose length is a parameter; the
-    bound keeps every task's copy of the plan small.
+    The list is one text constant that Spark parses once while planning, so the plan
+    stays small however long a list the caller asks for.
     """
-    if len(entries) > MAX_LITERAL_ROWS:
-        raise ValueError(f"a ranked list of {len(entries)} rows is longer than {MAX_LITERAL_ROWS}")
-    structs = [
-        F.struct(*[F.lit(v).cast(t).alias(name) for v, (name, t) in zip(entry, fields)])
-        for entry in entries
-    ]
-    if not structs:
-        schema = T.ArrayType(T.StructType([T.StructField(n, t) for n, t in fields]))
+    schema = T.ArrayType(T.StructType([T.StructField(n, t) for n, t in fields]))
+    if not entries:
         return F.lit(None).cast(schema)
-    return F.array(*structs)
+    names = [name for name, _ in fields]
+    return F.from_json(F.lit(json.dumps([dict(zip(names, entry)) for entry in entries])), schema)
 
 
 def popularity_recommend(users: DataFrame, counts: DataFrame, k: int = 10) -> DataFrame:
@@ -129,8 +119,6 @@ class FallbackPool:
 
 def fallback_pool(train: DataFrame, size: int = 100) -> FallbackPool:
     """The ``size`` videos with most effective train views (sum of the label), ties by id."""
-    if size > MAX_LITERAL_ROWS:
-        raise ValueError(f"a pool of {size} videos is longer than {MAX_LITERAL_ROWS}")
     sums = (
         train.where(F.col("item_id").isNotNull())
         .groupBy("item_id")

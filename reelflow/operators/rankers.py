@@ -15,14 +15,12 @@ Feature rules:
 * fine ranker: the two category codes, the two activity levels and the duration.
   Codes number the distinct text forms of a category on train in code-point order;
   values unseen in train get code 0.  A missing activity level enters the trees as
-  -1, below every real level.  The duration enters as its bin among ``maxBins``
-  quantile bins of the train durations (missing as -1), the same resolution at which
-  the trees would split it anyway; this keeps the collapsed training table bounded.
+  -1, below every real level.
+  The duration enters as it is, missing as -1.
 """
 
 from __future__ import annotations
 
-import math
 
 from dataclasses import dataclass
 
@@ -34,6 +32,7 @@ from pyspark.sql import functions as F
 
 from reelflow.config import Params
 from reelflow.operators.ordering import number_rows
+from reelflow.session import materialize
 
 ROUGH_TERMS = ["x_duration", "x_reco", "x_search"]
 CATEGORY_COLUMNS = ["onehot_feat1", "onehot_feat2"]
@@ -154,7 +153,8 @@ class CategoryEncoder:
             values = part if values is None else values.unionByName(part)
         numbered = number_rows(values, [F.col("value").asc()], within=["column"], name="_n")
         vocab = numbered.select("column", "value", (F.col("_n") - 1).cast("int").alias("code"))
-        return cls(vocab)
+        # stored, so that the planner knows how small it is and sends it to every task
+        return cls(materialize(vocab, "vocabulary"))
 
     def codes(self, df: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
         """Add ``feat1_code`` and ``feat2_code``; values absent from train get 0."""
@@ -176,39 +176,16 @@ class CategoryEncoder:
 # ------------------------------------------------------------------------------ fine
 
 
-def duration_splits(train: DataFrame, bins: int, rel_err: float = 1e-3) -> list[float]:
-    """Thresholds cutting the train durations into at most ``bins`` quantile bins.
-
-    Boosted trees in MLlib cut every continuous feature into ``maxBins`` quantile bins
-    before they learn; doing the same for the duration up front lets training rows
-    with equal features collapse, so the training table is bounded by the number of
-    feature combinations rather than growing with the log.
-    """
-    probes = [i / bins for i in range(1, bins)]
-    known = train.where(F.col("duration_ms").isNotNull() & ~F.isnan("duration_ms"))
-    found = known.approxQuantile("duration_ms", probes, rel_err) if probes else []
-    return sorted({float(v) for v in found if v is not None and math.isfinite(v)})
-
-
-def duration_bin(duration: Column, splits: list[float]) -> Column:
-    """The number of thresholds a duration exceeds, as a double; -1 when missing."""
-    d = duration.cast("double")
-    index = F.lit(0)
-    for t in splits:
-        index = index + F.when(d > F.lit(t), 1).otherwise(0)
-    return F.when(d.isNull() | F.isnan(d), F.lit(-1.0)).otherwise(index.cast("double"))
-
-
-def fine_feature_columns(splits: list[float], duration: Column | None = None) -> list[Column]:
+def fine_feature_columns(duration: Column | None = None) -> list[Column]:
     """The five fine features as the trees see them: codes, levels (missing as -1) and
-    the duration's quantile bin (missing as -1)."""
+    the duration (missing as -1)."""
     duration = F.col("duration_ms") if duration is None else duration
     return [
         F.col("feat1_code").cast("double").alias("f_feat1"),
         F.col("feat2_code").cast("double").alias("f_feat2"),
         F.coalesce(F.col("search_active_level").cast("double"), F.lit(-1.0)).alias("f_search"),
         F.coalesce(F.col("reco_active_level").cast("double"), F.lit(-1.0)).alias("f_reco"),
-        duration_bin(duration, splits).alias("f_duration"),
+        F.coalesce(F.nanvl(duration.cast("double"), F.lit(None)), F.lit(-1.0)).alias("f_duration"),
     ]
 
 
@@ -222,13 +199,11 @@ class FineRanker:
 
     encoder: CategoryEncoder
     model: GBTClassificationModel
-    splits: list[float]
 
     @classmethod
     def fit(cls, train: DataFrame, encoder: CategoryEncoder, params: Params = Params()) -> "FineRanker":
-        splits = duration_splits(train, params.gbt_bins)
         coded = encoder.codes(train)
-        rows = coded.select(*fine_feature_columns(splits), F.col("is_effective").cast("double").alias("label"))
+        rows = coded.select(*fine_feature_columns(), F.col("is_effective").cast("double").alias("label"))
         compressed = rows.groupBy(*TREE_INPUTS, "label").agg(F.count(F.lit(1)).cast("double").alias("w")).persist()
         n_rows = compressed.count()
         # every boosting round runs a few jobs over this table: partitions of about
@@ -252,16 +227,13 @@ class FineRanker:
             ).fit(data)
         finally:
             data.unpersist()
-        return cls(encoder, model, splits)
+        return cls(encoder, model)
 
     def save(self, path: str) -> None:
-        """Store the trees, the vocabulary and the duration bins under a new folder ``path``."""
+        """Store the trees and the vocabulary under a new folder ``path``."""
         root = path.rstrip("/")
         self.model.save(f"{root}/trees")
         self.encoder.vocabulary.write.mode("errorifexists").parquet(f"{root}/vocabulary")
-        spark = self.encoder.vocabulary.sparkSession
-        bins = spark.createDataFrame([(self.splits,)], "splits array<double>")
-        bins.coalesce(1).write.mode("errorifexists").parquet(f"{root}/duration_splits")
 
     @classmethod
     def load(cls, spark, path: str) -> "FineRanker":
@@ -269,13 +241,12 @@ class FineRanker:
         root = path.rstrip("/")
         trees = GBTClassificationModel.load(f"{root}/trees")
         vocabulary = spark.read.parquet(f"{root}/vocabulary")
-        splits = list(spark.read.parquet(f"{root}/duration_splits").first()["splits"])
-        return cls(CategoryEncoder(vocabulary), trees, splits)
+        return cls(CategoryEncoder(vocabulary), trees)
 
     def score(self, df: DataFrame, out: str = "score", duration: Column | None = None, coded: bool = False) -> DataFrame:
         """Add ``out``: the probability of an effective view."""
         base = df if coded else self.encoder.codes(df)
-        feats = base.select("*", *fine_feature_columns(self.splits, duration))
+        feats = base.select("*", *fine_feature_columns(duration))
         assembled = VectorAssembler(inputCols=TREE_INPUTS, outputCol="_features").transform(feats)
         model = self.model.copy()
         model.setFeaturesCol("_features").setProbabilityCol("_prob").setRawPredictionCol(

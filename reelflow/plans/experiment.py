@@ -113,13 +113,26 @@ class Experiment:
 def experiment(spark: SparkSession, data_dir: str, params: Params = Params()) -> Experiment:
     """The session's experiment for ``data_dir``, built once and then reused."""
     key = (id(spark), data_dir.rstrip("/"), params)
-    found = _REGISTRY.get(key)
-    if found is None or found.spark is not spark:
+    stamp = _input_stamp(spark, data_dir)
+    known, found = _REGISTRY.get(key, (None, None))
+    if found is None or found.spark is not spark or known != stamp:
         found = Experiment(spark, data_dir, params)
-        _REGISTRY[key] = found
+        _REGISTRY[key] = stamp, found
     return found
 
 
+def _input_stamp(spark: SparkSession, data_dir: str) -> tuple:
+    """Number, size and time of the input files; it changes when tables do."""
+    stamp = []
+    for name in ("interactions", "user_features", "rec_requests"):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(readers.table_path(data_dir, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            summary = fs.getContentSummary(path)
+            stamp.append((name, summary.getFileCount(), summary.getLength(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(stamp)
+
+
 def forget_experiments() -> None:
     """Drop every cached experiment, so the next job builds its inputs and models afresh."""
     _REGISTRY.clear()

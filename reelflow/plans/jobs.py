@@ -24,6 +24,7 @@ from reelflow.operators import (
 )
 from reelflow.operators import split as splitting
 from reelflow.plans.experiment import experiment
+from reelflow.session import materialize
 
 LOG_COLUMNS = [
     "row_id",
@@ -38,6 +39,15 @@ LOG_COLUMNS = [
 ]
 
 
+def _written(df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """``df`` as a stored table: ``out_dir``/``name``, or in the session's shared folder."""
+    if out_dir is None:
+        return materialize(df, name)
+    path = f"{out_dir.rstrip('/')}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 # ------------------------------------------------------------------ reading and cleaning
 
 
@@ -79,15 +89,16 @@ def attach_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.attach_user_features(exp.raw_log, exp.users)
 
 
-def prepare_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_interactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The prepared table: valid, labelled views with profile columns."""
-    return experiment(spark, data_dir).prepared
+    return _written(experiment(spark, data_dir).prepared, "prepared", out_dir)
 
 
-def quarantine_dropped_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_dropped_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Views preparation drops, with the reason."""
     exp = experiment(spark, data_dir)
-    return prepare.quarantine_dropped_views(exp.log, exp.users)
+    _written(exp.prepared, "prepared", out_dir)
+    return _written(prepare.quarantine_dropped_views(exp.log, exp.users), "quarantine", out_dir)
 
 
 def head_interactions(spark: SparkSession, data_dir: str, n: int = 500_000) -> DataFrame:
@@ -112,9 +123,11 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prepare_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every prepared column with position and side of the time cut."""
-    return experiment(spark, data_dir).split.table
+def prepare_and_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every prepared column with position and side of the time cut, train and test stored apart."""
+    table = experiment(spark, data_dir).split.table
+    sides = [_written(table.where(F.col("split") == side), side, out_dir) for side in ("train", "test")]
+    return sides[0].unionByName(sides[1])
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,14 +148,15 @@ def positive_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.positive_interactions(experiment(spark, data_dir).split.table)
 
 
-def item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per video on train: views, effective rate, mean duration."""
-    return experiment(spark, data_dir).item_stats
+    return _written(experiment(spark, data_dir).item_stats, "item_stats", out_dir)
 
 
-def popularity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def popularity_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Effective train views per video, ranked."""
-    return popularity.popularity_rank(experiment(spark, data_dir).popularity_counts)
+    ranked = popularity.popularity_rank(experiment(spark, data_dir).popularity_counts)
+    return _written(ranked, "popularity", out_dir)
 
 
 def popularity_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,15 +367,17 @@ def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.retrieve(model.train_users())
 
 
-def recall_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def recall_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The recall model: neighbour rows and pool rows."""
-    return experiment(spark, data_dir).recall.model_table()
+    exp = experiment(spark, data_dir)
+    _written(exp.pool.frame(spark), "fallback_pool", out_dir)
+    return _written(exp.recall.model_table(), "recall_model", out_dir)
 
 
-def recall_retrieve(spark: SparkSession, data_dir: str) -> DataFrame:
+def recall_retrieve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Up to 100 candidates for every requesting user."""
     exp = experiment(spark, data_dir)
-    return exp.recall.retrieve(exp.request_users)
+    return _written(exp.recall.retrieve(exp.request_users), "candidates", out_dir)
 
 
 def request_candidate_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -597,12 +613,13 @@ def model_contrast_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("*", *evaluation.lift_columns()).orderBy(F.col("day").asc_nulls_first())
 
 
-def cascade_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+def cascade_recommend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ten videos per requesting user with a profile: recall 100, rough 50, fine 10."""
     exp = experiment(spark, data_dir)
-    return cascade.cascade_recommend(
+    picks = cascade.cascade_recommend(
         exp.request_users, exp.users, exp.recall, exp.rough, exp.fine, exp.item_stats, exp.params
     )
+    return _written(picks, "recommendations", out_dir)
 
 
 def cascade_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,13 +29,23 @@ def _castable(source: T.DataType, target: T.DataType) -> bool:
     return source == target
 
 
-def _text_value(c: Column, target: T.DataType) -> Column:
-    """A text field as a typed value: null tokens become null, numbers are parsed."""
+def _text_value(name: str, target: T.DataType) -> Column:
+    """A text field as a typed value: null tokens become null, numbers are parsed.
+
+    Whole numbers may carry a zero fraction or an exponent, as exports write them once a
+    column has gaps. Text that isn't a value of the type stops the job.
+    """
+    c = F.col(name)
     cleaned = F.when(c.isin(*schemas.TEXT_NULL_TOKENS), F.lit(None)).otherwise(c)
     if isinstance(target, T.StringType):
         return cleaned
     cleaned = F.when(F.trim(cleaned) == "", F.lit(None)).otherwise(F.trim(cleaned))
-    return cleaned.try_cast(target)
+    value = cleaned.try_cast(target)
+    if isinstance(target, T.IntegralType):
+        exact = cleaned.try_cast(T.DecimalType(38, 12))
+        value = F.coalesce(value, F.when(exact == F.floor(exact), exact.try_cast(target)))
+    problem = F.concat(F.lit(f"column {name} has a value that is not {target.simpleString()}: "), cleaned)
+    return F.when(cleaned.isNull() | value.isNotNull(), value).otherwise(F.raise_error(problem))
 
 
 def bind_schema(
@@ -63,7 +73,7 @@ def bind_schema(
         if f.name not in present:
             c = F.lit(None).cast(f.dataType)
         elif text_source and isinstance(present[f.name], T.StringType):
-            c = _text_value(F.col(f.name), f.dataType)
+            c = _text_value(f.name, f.dataType)
         elif present[f.name] == f.dataType:
             c = F.col(f.name)
         else:

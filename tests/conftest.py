@@ -6,7 +6,6 @@
 
 from __future__ import annotations
 
-import os
 import sys
 from pathlib import Path
 
@@ -15,9 +14,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+from data_folders import data_root
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folders import data_root
 from reelflow.functions import labels
 from reelflow.plans import jobs
 from reelflow.plans.experiment import experiment

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from oracle import assert_same_rows, duckdb_result
 
-from conftest import data_root
+from data_folders import data_root
 from reelflow.plans import jobs
 from reelflow.plans.reference_sql import capped_popularity_eval_sql
 
