@@ -90,14 +90,16 @@ class CuckooFilter:
 
     def insert(self, hashes: np.ndarray) -> None:
         mark, bucket = self._place(hashes)
-        for turn in range(1000):
+        dice = np.random.default_rng(len(hashes))
+        for _ in range(2000):
             mark, bucket = self._fill(mark, bucket)
             mark, bucket = self._fill(mark, self._other(mark, bucket))
             if not len(mark):
                 return
-            # both buckets are full: one newcomer per bucket takes the place of a resident
+            # both buckets are full: in one of them a newcomer takes the place of a resident
+            bucket = np.where(dice.random(len(mark)) < 0.5, bucket, self._other(mark, bucket))
             full, who = np.unique(bucket, return_index=True)
-            slot = turn % SLOTS
+            slot = dice.integers(0, SLOTS, len(full))
             moved = self.table[full, slot].copy()
             self.table[full, slot] = mark[who]
             mark = np.concatenate([moved, np.delete(mark, who)])
