@@ -28,12 +28,14 @@ from reelflow.llm.text import mix, shingles, text_blocks, words
 
 #: N-grams are counted in so many cells by hash; frequent ones make their cell stand out.
 CELLS = 1 << 14
-#: Bytes of the histogram by which very different sets are told apart.
-BINS = 64
+#: Bins of the histogram by which different sets are told apart; each counts to 15 in 4 bits.
+BINS = 256
 #: Comparisons with leaders before the remaining pairs are enumerated.
-LEADER_TURNS = 4
+LEADER_TURNS = 2
 #: The remaining pairs are enumerated early once there are so few for each prefix n-gram.
-PAIRS_PER_ROW = 32
+PAIRS_PER_ROW = 128
+#: Comparisons with one partner before all pairs that are left are compared.
+PARTNER_TURNS = 3
 
 _SETS = "doc_id long, size int, k1 long, k2 long, prefix array<long>, bins binary"
 
@@ -90,9 +92,9 @@ def _sets(docs: DataFrame, rarity: np.ndarray, like: Likeness) -> DataFrame:
             out = []
             for doc_id, grams in _each_text(iter([batch]), like.words):
                 grams = _ordered(grams, rarity)
-                bins = np.minimum(np.bincount((mix(grams) % np.uint64(BINS)).astype(np.int64), minlength=BINS), 255)
+                bins = np.minimum(np.bincount((mix(grams) % np.uint64(BINS)).astype(np.int64), minlength=BINS), 15).astype(np.uint8)
                 k1, k2 = (int(mix(grams ^ np.uint64(s)).sum(dtype=np.uint64).astype(np.int64)) for s in (0, 0x5DEECE66D))
-                out.append((doc_id, len(grams), k1, k2, grams[: like.prefix(len(grams))].astype(np.int64) if len(grams) else [], bins.astype(np.uint8).tobytes()))
+                out.append((doc_id, len(grams), k1, k2, grams[: like.prefix(len(grams))].astype(np.int64) if len(grams) else [], (bins[::2] << 4 | bins[1::2]).tobytes()))
             columns = zip(*out) if out else [()] * 6
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], ["doc_id", "size", "k1", "k2", "prefix", "bins"])
@@ -153,24 +155,40 @@ def _fit(pairs: DataFrame, marks: DataFrame, column: str, test: Callable[[bytes,
 def _linked(pairs: DataFrame, bins: DataFrame, docs: DataFrame, like: Likeness) -> DataFrame:
     """The pairs whose sets are similar enough: by histogram first, then exactly.
 
-    Whole sets are made only for documents of which the histograms leave a pair.
+    Whole sets are made only for documents of which the histograms leave a pair. In a
+    large group nearly all pairs are left, so each document is first compared with one
+    partner; pairs that are then in one group need no comparison.
     """
 
     def may(x: pa.Buffer, y: pa.Buffer) -> bool:
-        x, y = (np.frombuffer(v, np.uint8).astype(np.int64) for v in (x, y))
-        if max(x.max(), y.max()) == 255:  # a bin may have held more
+        x, y = (np.frombuffer(v, np.uint8) for v in (x, y))
+        x, y = (np.concatenate([v >> 4, v & 15]) for v in (x, y))
+        if max(x.max(), y.max()) == 15:  # a bin may have held more
             return True
-        return int(np.minimum(x, y).sum()) * (100 + like.percent) >= like.overlap(int(x.sum() + y.sum()))
+        return int(np.minimum(x, y).sum()) * (100 + like.percent) >= like.overlap(int(x.sum()) + int(y.sum()))
 
     def are(x: pa.Buffer, y: pa.Buffer) -> bool:
         x, y = (np.frombuffer(v, np.uint64) for v in (x, y))
         both = np.sort(np.concatenate([x, y]), kind="stable")
         return int(np.count_nonzero(both[1:] == both[:-1])) * (100 + like.percent) >= like.overlap(len(x) + len(y))
 
-    likely = store(_fit(pairs, bins, "bins", may), "ngram-likely")
-    ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = store(_whole_sets(docs.join(small_enough(ids), "doc_id", "left_semi"), like), "ngram-grams")
-    return store(_fit(likely, sets, "grams", are), "ngram-links", 200)
+    likely, links = store(_fit(pairs, bins, "bins", may), "ngram-likely"), None
+    for turn in range(PARTNER_TURNS + 1):
+        one = store(likely.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "ngram-partners")
+        last = turn == PARTNER_TURNS or likely.count() <= 8 * one.count()
+        chosen = likely if last else one
+        ids = chosen.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        sets = store(_whole_sets(docs.join(small_enough(ids), "doc_id", "left_semi"), like), "ngram-grams")
+        found = store(_fit(chosen, sets, "grams", are), "ngram-links", 200)
+        links = found if links is None else links.unionByName(found)
+        if last:
+            return links
+        group = connected_components(links)
+        rest = likely.join(one, ["a", "b"], "left_anti")
+        for end in ("a", "b"):
+            of = group.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
+            rest = rest.join(of, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
+        likely = store(rest.where("group_a <> group_b").select("a", "b"), "ngram-likely")
 
 
 def _pairs(x: DataFrame, y: DataFrame, like: Likeness) -> DataFrame:
@@ -228,7 +246,7 @@ def near_duplicate_groups(docs: DataFrame, like: Likeness = Likeness()) -> DataF
         groups = connected_components(links)
         if last:
             break
-        posts = shared.join(groups, F.col("doc_id") == F.col("node"), "left")
+        posts = posts.drop("component").join(groups, F.col("doc_id") == F.col("node"), "left")
         posts = store(posts.select(*shared.columns, F.coalesce("component", "doc_id").alias("component")), "ngram-posts")
     result = sets.select("doc_id", F.col("size").cast("long").alias("n_shingles")).join(groups, F.col("doc_id") == F.col("node"), "left")
     return result.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
