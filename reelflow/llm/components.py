@@ -8,17 +8,25 @@ from pyspark.sql import functions as F
 from reelflow.llm.tables import store
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every larger end ``u`` has one link, and none is the smaller end of another."""
+    up = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    down = edges.select(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    nodes = up.unionByName(down).groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up + down > 1 and up > 0").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); a component is its smallest node.
 
     Each turn hangs the larger neighbours of every node onto its smallest one, then the
-    smaller ones likewise, until nothing moves and every link leads to its component. The
-    number of turns grows with the logarithm of the longest path. Links of a node to
-    itself or with a null are ignored.
+    smaller ones likewise, until every link leads straight to its component. The number of
+    turns grows with the logarithm of the longest path. Links of a node to itself or with a
+    null are ignored.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    edges, before = store(edges, "links"), None
-    while True:
+    edges = store(edges, "links")
+    while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
@@ -26,9 +34,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(least, "u")
         hung = small.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = store(hung.unionByName(least.select("u", F.col("m").alias("v"))).distinct(), "links")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
-        if state == before:
-            break
-        before = state
     roots = edges.select(F.col("v").alias("node")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots.select("node", F.col("node").alias("component")))

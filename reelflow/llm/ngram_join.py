@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,11 @@ from reelflow.llm.text import mix, shingles, text_blocks, words
 #: N-grams are counted in so many cells by hash; frequent ones make their cell stand out.
 CELLS = 1 << 14
 #: Bins of the histogram by which different sets are told apart; each counts to 15 in 4 bits.
-BINS = 256
+#: Large sets get more bins, so that about ``PER_BIN`` n-grams fall in each, up to a limit
+#: beyond which more pairs are left for the exact comparison.
+BINS, MOST_BINS, PER_BIN = 256, 1 << 15, 4
+#: Bins that are compared at once.
+BINS_AT_ONCE = 1 << 22
 #: Comparisons with leaders before the remaining pairs are enumerated.
 LEADER_TURNS = 2
 #: The remaining pairs are enumerated early once there are so few for each prefix n-gram.
@@ -84,6 +89,54 @@ def _ordered(grams: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     return np.unique(level << np.uint64(59) | grams >> np.uint64(5))
 
 
+def _histogram(grams: np.ndarray) -> bytes:
+    """The size of a set, then how many of its n-grams fall in each bin."""
+    bins = BINS
+    while bins < MOST_BINS and bins * PER_BIN < len(grams):
+        bins *= 2
+    counts = np.minimum(np.bincount((mix(grams) % np.uint64(bins)).astype(np.int64), minlength=bins), 15).astype(np.uint8)
+    return np.uint32(len(grams)).tobytes() + (counts[: bins // 2] << 4 | counts[bins // 2 :]).tobytes()
+
+
+def _unpacked(column: pa.Array, rows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes and bins of the given rows, whose histograms all have ``length`` bytes."""
+    _, at, data = column.buffers()
+    starts = np.frombuffer(at, np.int32)[column.offset :][rows]
+    found = np.frombuffer(data, np.uint8)[starts[:, None] + np.arange(length)]
+    sizes = np.ascontiguousarray(found[:, :4]).view(np.uint32)[:, 0].astype(np.int64)
+    return sizes, np.concatenate([found[:, 4:] >> 4, found[:, 4:] & 15], axis=1)
+
+
+def _may_link(x: pa.Array, y: pa.Array, like: Likeness) -> np.ndarray:
+    """Which pairs of histograms leave it possible that the sets are similar enough.
+
+    Two sets share at most the smaller count of each bin, and what the bins did not count.
+    Of two histograms the longer is folded to the length of the other.
+    """
+    lengths = np.stack([pc.binary_length(v).to_numpy(zero_copy_only=False) for v in (x, y)])
+    good = np.zeros(len(x), bool)
+    for a, b in np.unique(lengths, axis=1).T:
+        rows = np.flatnonzero((lengths[0] == a) & (lengths[1] == b))
+        for part in np.array_split(rows, -(-len(rows) * max(a, b) // BINS_AT_ONCE)):
+            (n, p), (m, q) = _unpacked(x, part, a), _unpacked(y, part, b)
+            uncounted = n + m - p.sum(1, dtype=np.int64) - q.sum(1, dtype=np.int64)
+            width = min(p.shape[1], q.shape[1])
+            p, q = (v if v.shape[1] == width else v.reshape(len(part), -1, width).sum(1, dtype=np.int32) for v in (p, q))
+            shared = np.minimum(p, q).sum(1, dtype=np.int64) + uncounted
+            good[part] = shared * (100 + like.percent) >= like.overlap(n + m)
+    return good
+
+
+def _do_link(x: pa.Array, y: pa.Array, like: Likeness) -> np.ndarray:
+    """Which pairs of whole sets are similar enough."""
+    good = np.zeros(len(x), bool)
+    for i, pair in enumerate(zip(x, y)):
+        a, b = (np.frombuffer(v.as_buffer(), np.uint64) for v in pair)
+        both = np.sort(np.concatenate([a, b]), kind="stable")
+        good[i] = int(np.count_nonzero(both[1:] == both[:-1])) * (100 + like.percent) >= like.overlap(len(a) + len(b))
+    return good
+
+
 def _sets(docs: DataFrame, rarity: np.ndarray, like: Likeness) -> DataFrame:
     """Of each document the size, identity, prefix and histogram of its n-gram set."""
 
@@ -92,9 +145,8 @@ def _sets(docs: DataFrame, rarity: np.ndarray, like: Likeness) -> DataFrame:
             out = []
             for doc_id, grams in _each_text(iter([batch]), like.words):
                 grams = _ordered(grams, rarity)
-                bins = np.minimum(np.bincount((mix(grams) % np.uint64(BINS)).astype(np.int64), minlength=BINS), 15).astype(np.uint8)
                 k1, k2 = (int(mix(grams ^ np.uint64(s)).sum(dtype=np.uint64).astype(np.int64)) for s in (0, 0x5DEECE66D))
-                out.append((doc_id, len(grams), k1, k2, grams[: like.prefix(len(grams))].astype(np.int64) if len(grams) else [], (bins[::2] << 4 | bins[1::2]).tobytes()))
+                out.append((doc_id, len(grams), k1, k2, grams[: like.prefix(len(grams))].astype(np.int64) if len(grams) else [], _histogram(grams)))
             columns = zip(*out) if out else [()] * 6
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], ["doc_id", "size", "k1", "k2", "prefix", "bins"])
@@ -139,13 +191,12 @@ def _whole_sets(docs: DataFrame, like: Likeness) -> DataFrame:
     return docs.mapInArrow(rows, "doc_id long, grams binary")
 
 
-def _fit(pairs: DataFrame, marks: DataFrame, column: str, test: Callable[[bytes, bytes], bool]) -> DataFrame:
+def _fit(pairs: DataFrame, marks: DataFrame, column: str, like: Likeness, test: Callable[[pa.Array, pa.Array, Likeness], np.ndarray]) -> DataFrame:
     """The pairs (a, b) whose two values of ``column`` in ``marks`` (doc_id, ...) pass the test."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = [test(x.as_buffer(), y.as_buffer()) for x, y in zip(batch["x"], batch["y"])]
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+            yield batch.select(["a", "b"]).filter(pa.array(test(batch["x"], batch["y"], like)))
 
     both = pairs.select("a", "b").join(marks.select(F.col("doc_id").alias("a"), F.col(column).alias("x")), "a")
     both = both.join(marks.select(F.col("doc_id").alias("b"), F.col(column).alias("y")), "b")
@@ -160,26 +211,14 @@ def _linked(pairs: DataFrame, bins: DataFrame, docs: DataFrame, like: Likeness)
     partner; pairs that are then in one group need no comparison.
     """
 
-    def may(x: pa.Buffer, y: pa.Buffer) -> bool:
-        x, y = (np.frombuffer(v, np.uint8) for v in (x, y))
-        x, y = (np.concatenate([v >> 4, v & 15]) for v in (x, y))
-        if max(x.max(), y.max()) == 15:  # a bin may have held more
-            return True
-        return int(np.minimum(x, y).sum()) * (100 + like.percent) >= like.overlap(int(x.sum()) + int(y.sum()))
-
-    def are(x: pa.Buffer, y: pa.Buffer) -> bool:
-        x, y = (np.frombuffer(v, np.uint64) for v in (x, y))
-        both = np.sort(np.concatenate([x, y]), kind="stable")
-        return int(np.count_nonzero(both[1:] == both[:-1])) * (100 + like.percent) >= like.overlap(len(x) + len(y))
-
-    likely, links = store(_fit(pairs, bins, "bins", may), "ngram-likely"), None
+    likely, links = store(_fit(pairs, bins, "bins", like, _may_link), "ngram-likely"), None
     for turn in range(PARTNER_TURNS + 1):
         one = store(likely.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "ngram-partners")
         last = turn == PARTNER_TURNS or likely.count() <= 8 * one.count()
         chosen = likely if last else one
         ids = chosen.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         sets = store(_whole_sets(docs.join(small_enough(ids), "doc_id", "left_semi"), like), "ngram-grams")
-        found = store(_fit(chosen, sets, "grams", are), "ngram-links", 200)
+        found = store(_fit(chosen, sets, "grams", like, _do_link), "ngram-links", 200)
         links = found if links is None else links.unionByName(found)
         if last:
             return links
