@@ -143,3 +143,22 @@ def test_contrast_by_day_matches_rank_sums(spark, mid_dir):
     assert ((both["lift_pct"] - (both["adv_auc"] - both["base_auc"]) / both["base_auc"] * 100).abs() < 1e-9).all()
     assert (both["improved"] == (both["adv_auc"] > both["base_auc"])).all()
     assert got["rows"].sum() == jobs.dataset_summary(spark, mid_dir).first()["test_rows"]
+
+
+def test_rough_scores_follow_from_features_and_coefficients(spark, small_dir):
+    terms = {r["term"]: r["coefficient"] for r in jobs.rough_ranker_fit(spark, small_dir).collect()}
+    features = jobs.rough_features(spark, small_dir).where("split = 'test'").toPandas().set_index("pos")
+    scores = jobs.rough_ranker_score(spark, small_dir).toPandas().set_index("pos")["score"]
+    assert len(scores) == len(features) > 0
+    for pos, row in features.iterrows():
+        z = terms["intercept"] + sum(terms[x] * row[x] for x in ("x_duration", "x_reco", "x_search"))
+        assert math.isclose(scores[pos], 1 / (1 + math.exp(-z)), rel_tol=1e-9)
+
+
+def test_trained_models_match_the_jobs_that_use_them(spark, small_dir):
+    figures = {(r[0], r[1]): r[2] for r in jobs.train_all_models(spark, small_dir).collect()}
+    assert figures["recall", "neighbor_rows"] == jobs.item_neighbors(spark, small_dir).count()
+    assert figures["recall", "pool_items"] == jobs.fallback_pool(spark, small_dir).count()
+    assert figures["fine", "trees"] == 100
+    for r in jobs.rough_ranker_fit(spark, small_dir).collect():
+        assert figures["rough", r["term"]] == r["coefficient"]
