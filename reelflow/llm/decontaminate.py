@@ -2,15 +2,18 @@
 
 Passages of all documents form a TF-IDF matrix over the benchmark's words. A distributed
 randomised SVD of it gives every word a place in a latent space, in which windows of the
-documents are compared with the benchmark's items by cosine. What comes close is checked
-word by word: most of the item, and enough of its answer, must appear in order.
+documents are compared with the benchmark's items by cosine. A window holds only a part of
+a long item, so items are also cut into passages that are compared one by one. What comes
+close is checked word by word: most of the item, and enough of its answer, must appear in
+order.
 
-Benchmarks of any size are searched in blocks of ``ITEMS_PER_SCAN`` items, which bounds
-what each task holds; every block is compared with all documents.
+Benchmarks of any size are searched in blocks of about ``PASSAGES_PER_SCAN`` passages, which
+bounds what each task holds; every block is compared with all documents.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 from reelflow.llm.text import text_blocks, words
 
-ITEMS_PER_SCAN = 256
+PASSAGES_PER_SCAN = 256
 #: Words of a passage and of a search window, and between the starts of two windows.
 PASSAGE, STEP = 32, 8
 #: Words in more than this share of passages and in several items say nothing about a
@@ -31,7 +34,7 @@ PASSAGE, STEP = 32, 8
 COMMON, COMMON_ITEMS = 0.002, 3
 #: Informative words that a passage needs to enter the matrix or the search.
 LEAST_WORDS = 3
-#: Latent dimensions beyond one per item.
+#: Latent dimensions beyond one per passage of an item.
 SPARE_DIMENSIONS = 32
 #: How much the items weigh in the matrix against all passages of the corpus together.
 ITEMS_WEIGHT = 10
@@ -44,6 +47,7 @@ class Items(NamedTuple):
 
     ids: list
     words: list[np.ndarray]
+    passages: list[list[np.ndarray]]  # the words of each item, cut into about PASSAGE words
     vocabulary: np.ndarray  # sorted hashes
     filter: np.ndarray  # whether a vocabulary word has these low 16 bits
 
@@ -63,7 +67,8 @@ def _items(rows: pd.DataFrame) -> Items:
     vocabulary = np.unique(np.concatenate(found))
     low = np.zeros(1 << 16, bool)
     low[(vocabulary & np.uint64(0xFFFF)).astype(np.int64)] = True
-    return Items(rows["item_id"].tolist(), found, vocabulary, low)
+    passages = [np.array_split(x, max(1, round(len(x) / PASSAGE))) for x in found]
+    return Items(rows["item_id"].tolist(), found, passages, vocabulary, low)
 
 
 def _hits(hashes: np.ndarray, items: Items) -> Hits:
@@ -137,7 +142,8 @@ def latent_space(texts: DataFrame, items: Items, idf: np.ndarray) -> np.ndarray:
     more than all passages, so the space keeps what tells them apart.
     """
     size = len(items.vocabulary)
-    width = min(size, len(items.ids) + SPARE_DIMENSIONS)
+    passages = [x for item in items.passages for x in item]
+    width = min(size, len(passages) + SPARE_DIMENSIONS)
     random = np.random.default_rng(3).standard_normal((size, width)).astype(np.float32)
     weighted = random * idf[:, None]
 
@@ -172,7 +178,7 @@ def latent_space(texts: DataFrame, items: Items, idf: np.ndarray) -> np.ndarray:
     product = np.zeros((size + 1, width))
     for word, row in zip(sums["word"], sums["row"]):
         product[word] = np.frombuffer(row, np.float32)
-    own = [np.searchsorted(items.vocabulary, x) for x in items.words]
+    own = [np.searchsorted(items.vocabulary, x) for x in passages]
     word, row = np.concatenate(own), np.repeat(np.arange(len(own)), [len(x) for x in own])
     word, row = word[idf[word] > 0], row[idf[word] > 0]
     if not len(word):
@@ -205,7 +211,7 @@ def find_leaks(
 ) -> DataFrame:
     """Documents that hold a benchmark item: doc_id, item_id, cosine, share.
 
-    ``share`` is the part of the item's words that a stretch of the document has in the
+    ``cosine`` is that of a window of the document and the item or one of its passages. ``share`` is the part of the item's words that a stretch of the document has in the
     same order. It must reach ``least_share``, and ``answer_share`` for the item's answer,
     its last quarter. Items of fewer than ``LEAST_WORDS`` informative words can't be told
     from chance and match nothing. Null and empty texts on either side match nothing. Rows
@@ -215,7 +221,8 @@ def find_leaks(
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     schema = "doc_id long, item_id long, cosine double, share double"
     items = benchmark.where(F.length("text") > 0).select(F.col("item_id").cast("long"), "text")
-    blocks = -(-items.count() // ITEMS_PER_SCAN)
+    passages = F.greatest(F.lit(1), F.round(F.size(F.split("text", r"[ \t\n\x0B\f\r]+")) / PASSAGE))
+    blocks = math.ceil((items.agg(F.sum(passages)).first()[0] or 0) / PASSAGES_PER_SCAN)
     found = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()
@@ -227,9 +234,11 @@ def find_leaks(
 def _search(texts: DataFrame, items: Items, schema: str, cosine: float, least_share: float, answer_share: float) -> DataFrame:
     idf = _idf(texts, items)
     space = latent_space(texts, items, idf)
-    targets = np.zeros((len(items.ids), space.shape[1]), np.float32)
-    for i, item in enumerate(items.words):
-        word = np.searchsorted(items.vocabulary, item)
+    wanted = [(i, x) for i, item in enumerate(items.words) for x in ([item, *items.passages[i]] if len(items.passages[i]) > 1 else [item])]
+    owner = np.array([i for i, _ in wanted])
+    targets = np.zeros((len(wanted), space.shape[1]), np.float32)
+    for i, (_, passage) in enumerate(wanted):
+        word = np.searchsorted(items.vocabulary, passage)
         if np.count_nonzero(idf[word]) >= LEAST_WORDS:
             targets[i] = idf[word] @ space[word]
     targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
@@ -252,17 +261,24 @@ def _search(texts: DataFrame, items: Items, schema: str, cosine: float, least_sh
             inside = np.arange(n.sum()) - np.repeat(begin - a, n)
             size = np.sqrt(np.add.reduceat(idf[word[inside]] ** 2, begin))
             close = _sums(place, word, a, n) @ targets.T / size[:, None]
-            for w, item in zip(*np.nonzero(close >= cosine)):
-                yield int(at[a[w]]), int(item), float(close[w, item])
+            w, target = np.nonzero(close >= cosine)
+            if len(w):
+                pair = np.flatnonzero(np.diff(w * len(items.ids) + owner[target], prepend=-1))
+                yield from zip(at[a[w[pair]]].tolist(), owner[target[pair]].tolist(), np.maximum.reduceat(close[w, target], pair).tolist())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, row, hashes, first in _blocks(batches):
             best: dict[tuple[int, int], tuple[float, float]] = {}
+            checked: dict[tuple[int, int], int] = {}  # where the last stretch ends
             for start, i, close in near(hashes, first):
                 text, item = int(np.searchsorted(first, start, "right")) - 1, items.words[i]
-                if best.get((text, i), (0, 0))[1] == 1:
+                end = min(first[text + 1], start + PASSAGE + len(item))
+                if best.get((text, i), (0, 0))[1] == 1 or end <= checked.get((text, i), 0):
                     continue
-                stretch = hashes[max(first[text], start - len(item)) : min(first[text + 1], start + PASSAGE + len(item))]
+                if len(item) > 2 * PASSAGE:  # many windows come close to a long item: look further ahead, but less often
+                    end = min(first[text + 1], end + len(item) // 2)
+                checked[text, i] = end
+                stretch = hashes[max(first[text], start - len(item)) : end]
                 share = common_words(item, stretch) / len(item)
                 answer = item[-max(1, len(item) // 4) :]
                 if share >= least_share and common_words(answer, stretch) >= answer_share * len(answer):
