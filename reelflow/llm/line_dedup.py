@@ -11,6 +11,7 @@ New documents first ask the filters. A key that its shard doesn't know is new fo
 and is simply appended; only the few others are looked up in the counts. Documents can be
 deleted again: their references go, the counts of their keys are taken anew, and keys that
 nobody holds any more leave the filters, which cuckoo filters allow and Bloom filters don't.
+Shards that have grown to several filters are filled anew from the counts instead.
 """
 
 from __future__ import annotations
@@ -171,16 +172,17 @@ def _ask(keys: DataFrame, filters: DataFrame) -> DataFrame:
 
 
 def _update(filters: DataFrame, keys: DataFrame, delete: bool = False) -> DataFrame:
-    """The filters after adding, or deleting, the hashes k1 of ``keys``."""
+    """The filters after adding, or deleting, the hashes k1 of ``keys``.
+
+    Deleting takes shards of one filter: of several, the wrong one may seem to hold a key.
+    """
 
     def update(held: pd.DataFrame, new: pd.DataFrame) -> pd.DataFrame:
         parts = [CuckooFilter.loads(x) for x in held.sort_values("part")["filter"]]
         left = new["k1"].to_numpy()
         for part in parts:
             if delete:
-                known = part.contains(left)
-                part.delete(left[known])
-                left = left[~known]
+                part.delete(left)
             else:
                 room = part.room()
                 part.insert(left[:room])
@@ -222,8 +224,12 @@ def delete_documents(index: LineIndex, ids: DataFrame) -> LineIndex:
     before = index.counts.join(touched, KEY, "left_semi").select(*index.counts.columns)
     gone = before.join(recount.select(*KEY), KEY, "left_anti").select(*index.counts.columns)
     counts = index.counts.join(touched, KEY, "left_anti").select(*index.counts.columns).unionByName(recount)
-    filters = store(_update(index.filters, gone, delete=True), "lines-filters")
-    return LineIndex(references, store(counts, "lines-counts"), filters)
+    counts = store(counts, "lines-counts")
+    several = index.filters.where("part > 0").select("shard").distinct().join(gone, "shard", "left_semi")
+    single = index.filters.join(several, "shard", "left_anti").select(*index.filters.columns)
+    shrunk = _update(single, gone.join(several, "shard", "left_anti"), delete=True)
+    rebuilt = _update(index.filters.where("false"), counts.join(several, "shard", "left_semi"))
+    return LineIndex(references, counts, store(shrunk.unionByName(rebuilt), "lines-filters"))
 
 
 def index_lines(docs: DataFrame, min_chars: int = 20, increments: int = 2) -> LineIndex:

@@ -40,3 +40,20 @@ def test_deleting_documents_undoes_adding_them(spark):
     assert known == first.counts.count() == 6
     kept = line_dedup.drop_repeated_lines(docs, both).where(F.col("n_dropped") > 0)
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_deleting_from_several_filters_keeps_the_other_keys(spark):
+    # the first filter, which holds one key, seems to hold the key of the second as well
+    first, second = CuckooFilter.sized(10), CuckooFilter.sized(1_000)
+    kept, gone = 5 << 48 | 1, 5 << 48 | 1 << 6 | 1
+    first.insert(np.array([kept]))
+    second.insert(np.array([gone]))
+    new = spark.createDataFrame
+    index = line_dedup.LineIndex(
+        new([(kept, 0, 1), (gone, 0, 2)], "k1 long, k2 long, doc_id long"),
+        new([(0, kept, 0, 1, 1), (0, gone, 0, 1, 2)], line_dedup._COUNTS),
+        new([(0, 0, first.dumps()), (0, 1, second.dumps())], line_dedup._FILTERS),
+    )
+    left = line_dedup.delete_documents(index, new([(2,)], "doc_id long"))
+    again = line_dedup.add_references(left, new([(kept, 0, 3)], "k1 long, k2 long, doc_id long"))
+    assert [tuple(r) for r in again.counts.select("k1", "n", "last").collect()] == [(kept, 2, 3)]
