@@ -61,10 +61,10 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
         encode = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
-        self.by_word = encode("one \n two") == encode("one") + encode("two") == encode("one two")
+        spaced = any(len(f"-{x.content}-".split()) > 1 for x in self.tokenizer.get_added_tokens_decoder().values())
+        self.by_word = not spaced and encode("one \n two") == encode("one") + encode("two") == encode("one two")
 
     @classmethod
     def shared(cls, tokenizer: str) -> WordEncoder:

@@ -1,8 +1,12 @@
 """The corpus operators over small tables made up for each test."""
 
+import os
+import zlib
+
 import numpy as np
+import pytest
 
-from reelflow.llm import decontaminate
+from reelflow.llm import decontaminate, fingerprints, licences, pseudonyms, token_files
 
 
 def test_long_benchmark_items_are_found(spark):
@@ -12,3 +16,19 @@ def test_long_benchmark_items_are_found(spark):
     docs = [(i, f"{prose(150)} {text} {prose(150)}") for i, text in items] + [(i, prose(400)) for i in range(10, 200)]
     found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert sorted((r["doc_id"], r["item_id"], r["share"]) for r in found.collect()) == [(i, i, 1.0) for i, _ in items]
+
+
+def test_special_tokens_in_texts_keep_their_ids(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["one <|endoftext|> two", "a<|startoftext|>b <|endoftext|><|endoftext|>", "plain words"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    with open(path, encoding="utf-8") as file:
+        token_files.write_token_files(docs, str(tmp_path / "ids"), file.read())
+    got = {r["doc_id"]: tuple(r)[1:] for r in token_files.read_documents(spark, str(tmp_path / "ids")).collect()}
+    start = 0
+    for i, text in enumerate(texts):
+        ids = [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 1]
+        assert got[i] == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+        start += len(ids)
