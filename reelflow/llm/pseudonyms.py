@@ -4,15 +4,17 @@ Card numbers, phone numbers, social security numbers, IP addresses, dates and th
 parts of e-mail addresses are found and validated. Each is read as a number within its
 format and permuted there by a keyed Feistel network. Equal values get equal pseudonyms in
 every document, so links between documents survive, and whoever has the key can turn them
-back. As in any permutation, a value in a format of N values stays as it is with
+back. Dates with slashes are read as day/month or, where that is no date, as month/day. As in any permutation, a value in a format of N values stays as it is with
 probability 1/N.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect, bisect_left
 from collections.abc import Iterator
 from datetime import date, timedelta
+from functools import cache
 from hashlib import blake2b
 from typing import NamedTuple
 
@@ -27,10 +29,13 @@ _NUMBER = re.compile(
     r"""(?P<date>(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d./])\d{2}([./])\d{2}\2\d{4}(?![\d/]))
     |(?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d))
     |(?P<phone>\+\d{1,3}[ -]?(?:\(\d{2,4}\)|\d{2,4})(?:[ -]?\d{2,4}){2,3}(?!\d)|\(\d{3}\)[ ]?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-]))
-    |(?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))
-    |(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))""",
+    |(?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))""",
     re.VERBOSE | re.ASCII,
 )
+#: Digits in which a card number may stand, with other numbers beside it.
+_DIGITS = re.compile(r"(?<![\w-])\d(?:[ -]?\d){12,}(?![\w-])", re.ASCII)
+#: Digits of a card number, and of its groups if other numbers stand beside it.
+CARD_DIGITS, CARD_GROUP = range(13, 20), 3
 _LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]+\Z", re.ASCII)
 _DOMAIN = re.compile(r"@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", re.ASCII)
 
@@ -75,8 +80,10 @@ def _with_digits(form: str, digits: str) -> str:
     return re.sub(r"\d", lambda _: next(rest), form)
 
 
-def _day(text: str) -> date | None:
+def _day(text: str, month_first: bool = False) -> date | None:
     parts = [int(x) for x in re.split(r"[-./]", text)]
+    if month_first:
+        parts[:2] = parts[1::-1]
     try:
         day = date(*parts) if "-" in text else date(*reversed(parts))
     except ValueError:
@@ -84,12 +91,36 @@ def _day(text: str) -> date | None:
     return day if 0 <= (day - FIRST_DAY).days < DAYS else None
 
 
+@cache
+def _late_days() -> list[date]:
+    """The days after a month's twelfth, which can't be mistaken for day/month as month/day."""
+    return [day for i in range(DAYS) if (day := FIRST_DAY + timedelta(i)).day > 12]
+
+
 def _valid(kind: str, text: str) -> bool:
     if kind == "date":
-        return _day(text) is not None
-    if kind == "ip":
-        return all(int(x) < 256 for x in text.split("."))
-    return kind != "card" or _luhn(re.sub(r"\D", "", text)) == 0
+        return _day(text) is not None or "/" in text and _day(text, month_first=True) is not None
+    return kind != "ip" or all(int(x) < 256 for x in text.split("."))
+
+
+def _cards(text: str, start: int, end: int) -> Iterator[Found]:
+    """Possible card numbers in a run of digits, the likeliest first.
+
+    That is the whole run, then single groups, then the longest stretches of groups. Groups
+    of one or two digits belong to a card number only if nothing else is in the run.
+    """
+    groups = [(m.start(), m.end()) for m in re.compile(r"\d+", re.ASCII).finditer(text, start, end)]
+    found = []
+    for i, (a, _) in enumerate(groups):
+        digits = ""
+        for j, (c, b) in enumerate(groups[i:], i):
+            digits += text[c:b]
+            if len(digits) > CARD_DIGITS[-1]:
+                break
+            whole = (a, b) == (start, end)
+            if len(digits) in CARD_DIGITS and (whole or min(y - x for x, y in groups[i : j + 1]) >= CARD_GROUP) and _luhn(digits) == 0:
+                found.append((not whole, i != j, -len(digits), Found(a, b, "card")))
+    return (x[-1] for x in sorted(found))
 
 
 def find_personal_data(text: str) -> list[Found]:
@@ -100,16 +131,22 @@ def find_personal_data(text: str) -> list[Found]:
         if local and domain:
             found.append(Found(local.start(), domain.end(), "email"))
         at = text.find("@", at + 1)
-    taken = list(found)
-    for m in _NUMBER.finditer(text):
-        if _valid(m.lastgroup, m[0]) and not any(m.start() < x.end and x.start < m.end() for x in taken):
-            found.append(Found(m.start(), m.end(), m.lastgroup))
-    return sorted(found)
+    numbers = [Found(m.start(), m.end(), m.lastgroup) for m in _NUMBER.finditer(text) if _valid(m.lastgroup, m[0])]
+    cards = [x for m in _DIGITS.finditer(text) for x in _cards(text, *m.span())]
+    for x in numbers + cards:
+        at = bisect(found, x)
+        if not (at and found[at - 1].end > x.start or at < len(found) and found[at].start < x.end):
+            found.insert(at, x)
+    return found
 
 
 def pseudonym(kind: str, text: str, key: bytes, backwards: bool = False) -> str:
     """The value of the same kind and format that stands for ``text``."""
     key = blake2b(kind.encode(), key=key, digest_size=32).digest()
+    if kind == "date" and _day(text) is None:
+        days = _late_days()
+        day = days[permute(bisect_left(days, _day(text, month_first=True)), len(days), key, backwards)]
+        return day.strftime("%m/%d/%Y")
     if kind == "date":
         day = FIRST_DAY + timedelta(permute((_day(text) - FIRST_DAY).days, DAYS, key, backwards))
         return day.isoformat() if "-" in text else day.strftime(f"%d{text[2]}%m{text[2]}%Y")

@@ -32,3 +32,23 @@ def test_special_tokens_in_texts_keep_their_ids(spark, tmp_path):
         ids = [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 1]
         assert got[i] == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
+
+
+# The numbers are made up for the test; the card number is a well-known example.
+@pytest.mark.parametrize(
+    ("text", "private"),
+    [
+        ("4111111111111111 123", ["4111111111111111"]),
+        ("4111111111111111 12/27", ["4111111111111111"]),
+        ("2 4111 1111 1111 1111", ["4111 1111 1111 1111"]),
+        ("99 99 99 99 99 99 4111 1111 1111 1111", ["4111 1111 1111 1111"]),
+        ("4111111111111111 123-45-6789", ["4111111111111111", "123-45-6789"]),
+        ("from 12/31/1999 to 31/12/2001", ["12/31/1999", "31/12/2001"]),
+    ],
+)
+def test_personal_data_beside_other_numbers(text, private):
+    found = pseudonyms.find_personal_data(text)
+    assert [text[x.start : x.end] for x in found] == private
+    for x, value in zip(found, private):
+        other = pseudonyms.pseudonym(x.kind, value, b"key")
+        assert other != value and pseudonyms.pseudonym(x.kind, other, b"key", backwards=True) == value
