@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Licence notices and short licence texts by SPDX identifier.
+#: Licence notices and short licence texts by SPDX identifier; ``licence_texts`` has longer ones,
+#: wordings of one licence numbered behind an underscore.
 KNOWN = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -23,27 +25,42 @@ THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH RE
     ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-only"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    *((x.name.removesuffix(".txt").partition("_")[0], x.read_text("utf-8")) for x in files("reelflow.llm").joinpath("licence_texts").iterdir() if x.name.endswith(".txt")),
 ]
 
+#: Lines that name a year or sign after "copyright", and marks of list entries.
+COPYRIGHT = r"(?m)^[^\w\n]*(?:copyright[^\w\n]*(?:©|c\b|\d{4}|year\b|yyyy\b)|copyright[^\w\n]*©|(?:c\b|©)[^\w\n]*(?:19|20)\d\d).*$"
+LIST_MARK = r"(?m)^[ \t(]*(?:\d{1,2}|[a-z])[.)][ \t]"
+#: Canonical lines that may stand above a licence: titles and holders.
+HEADING = r"^(?:copyright .*|all rights reserved|(?:the )?(?:software )?license|(?:the )?(?:(?:mit|x11|expat|isc|zlib|unlicense|(?:new |modified |simplified |revised )?(?:[023] clause )?bsd(?: [023] clause)?) ?)+(?:software )?license(?: (?:mit|expat|x11|isc|bsd|zlib|[023] clause))*)$"
+#: Where licences name their holder in a sentence: the name doesn't count.
+HOLDER = r"(neither the name|software is provided by|in no event shall) .{1,150}? (may be used|as is|be liable)"
+
 #: Spellings that count as equal, in canonical form: from, to.
-SPELLINGS = [("licence", "license"), ("licencing", "licensing"), ("sub license", "sublicense"), ("non infringement", "noninfringement"), ("merchantibility", "merchantability")]
+SPELLINGS = [("licence", "license"), ("licencing", "licensing"), ("sub license", "sublicense"), ("non infringement", "noninfringement"), ("merchantibility", "merchantability"), ("https ", "http ")]
 
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text with case, punctuation, spacing and spelling normalised.
 
-    Lines without letters or digits and copyright lines are left out.
+    Lines without letters or digits, copyright lines, and titles at the top are left out.
     """
-    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+    plain = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT, ""), LIST_MARK, "")
+    plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     plain = reduce(lambda x, pair: F.replace(x, F.lit(pair[0]), F.lit(pair[1])), SPELLINGS, plain)
-    lines = F.transform(F.split(plain, "\n"), F.trim)
-    return F.filter(lines, lambda x: (x != "") & ~x.startswith("copyright ") & ~x.startswith("c copyright ") & ~x.startswith("c 19") & ~x.startswith("c 20"))
+    lines = F.filter(F.transform(F.split(plain, "\n"), lambda x: F.trim(x)), lambda x: x != "")
+    top = F.aggregate(lines, F.lit(0), lambda n, x: F.when((n >= 0) & x.rlike(HEADING), n + 1).when(n >= 0, -n - 1).otherwise(n))
+    return F.slice(lines, F.when(top < 0, -top).otherwise(top + 1), F.greatest(F.size(lines), F.lit(0)))
+
+
+def _digest(text: Column) -> Column:
+    return F.sha2(F.regexp_replace(text, HOLDER, "$1 $2"), 256)
 
 
 def licence_digests(spark: SparkSession, known: list[tuple[str, str]] = KNOWN) -> DataFrame:
     """(digest, licence) of the canonical form of each known text."""
     texts = spark.createDataFrame(known, "licence string, text string")
-    return texts.select(F.sha2(F.array_join(canonical_lines(F.col("text")), " "), 256).alias("digest"), "licence").distinct()
+    return texts.select(_digest(F.array_join(canonical_lines(F.col("text")), " ")).alias("digest"), "licence").distinct()
 
 
 def find_licences(docs: DataFrame, digests: DataFrame) -> DataFrame:
@@ -59,6 +76,6 @@ def find_licences(docs: DataFrame, digests: DataFrame) -> DataFrame:
     whole = F.struct(F.lit(True).alias("whole"), F.array_join("lines", " ").alias("text"))
     units = F.concat(F.array(whole), F.transform("lines", lambda x: F.struct(F.lit(False).alias("whole"), x.alias("text"))))
     units = lines.where(F.size("lines") > 0).select("doc_id", F.explode(units).alias("unit"))
-    units = units.select("doc_id", "unit.whole", F.sha2("unit.text", 256).alias("digest"))
+    units = units.select("doc_id", "unit.whole", _digest(F.col("unit.text")).alias("digest"))
     found = units.join(digests, "digest").groupBy("doc_id", "licence")
     return found.agg(F.max("whole").alias("whole_text"), F.count_if(~F.col("whole")).alias("n_lines"))

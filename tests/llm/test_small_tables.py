@@ -52,3 +52,16 @@ def test_personal_data_beside_other_numbers(text, private):
     for x, value in zip(found, private):
         other = pseudonyms.pseudonym(x.kind, value, b"key")
         assert other != value and pseudonyms.pseudonym(x.kind, other, b"key", backwards=True) == value
+
+
+def test_whole_licences_in_other_layouts(spark):
+    known = {name: text for name, text in licences.KNOWN if len(text) > 500}
+    assert {"MIT", "ISC", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause"} <= known.keys()
+    titled = "The MIT License (MIT)\n\nCopyright (c) 2020 Somebody\n\n" + known["MIT"]
+    wrapped = titled.replace(" COPYRIGHT HOLDERS", "\nCOPYRIGHT HOLDERS").replace(" copyright notice", "\n  copyright notice")
+    unsigned = "Copyright Somebody and others\nAll rights reserved.\n" + known["MIT"]
+    other_holder = known["BSD-3-Clause"].replace("THE REGENTS", "SOMEBODY").replace("of the University", "of Somebody")
+    texts = [("MIT", titled), ("MIT", wrapped), ("MIT", unsigned), ("BSD-3-Clause", other_holder), *known.items()]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = licences.find_licences(docs, licences.licence_digests(spark)).where("whole_text")
+    assert {r["doc_id"]: r["licence"] for r in found.collect()} == {i: name for i, (name, _) in enumerate(texts)}
