@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from reelflow.llm.tables import shuffle_partitions, store
 
-#: Bytes of the shortest, normal and longest chunk; a length must fit one byte.
-SHORTEST, NORMAL, LONGEST = 16, 64, 255
-_STRICT, _LOOSE = np.uint32(0xFE000000), np.uint32(0xF0000000)
+#: Bytes of the shortest, normal and longest chunk; a length must fit one byte. Chunks of a
+#: few words let texts of a single line have several, so that an edit leaves some of them.
+SHORTEST, NORMAL, LONGEST = 4, 16, 255
+_STRICT, _LOOSE = np.uint32(0xF8000000), np.uint32(0xC0000000)
 _GEAR = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 32, 256, dtype=np.uint32)
 _DIGEST = 4
 

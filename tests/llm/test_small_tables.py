@@ -54,6 +54,17 @@ def test_personal_data_beside_other_numbers(text, private):
         assert other != value and pseudonyms.pseudonym(x.kind, other, b"key", backwards=True) == value
 
 
+def test_edits_of_short_texts_stay_near():
+    dice = np.random.default_rng(2)
+    near = []
+    for _ in range(300):
+        text, other = (bytes(dice.integers(97, 123, 70, np.uint8)) for _ in range(2))
+        a, b, c = map(fingerprints.chunk_set, (text, text[:47] + other[:23], other))
+        near.append(fingerprints.likeness(a, b))
+        assert fingerprints.likeness(a, c) == 0
+    assert np.mean(np.array(near) > 0) > 0.95 and np.median(near) > 0.4
+
+
 def test_whole_licences_in_other_layouts(spark):
     known = {name: text for name, text in licences.KNOWN if len(text) > 500}
     assert {"MIT", "ISC", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause"} <= known.keys()
