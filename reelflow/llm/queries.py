@@ -1,7 +1,7 @@
 """The corpus operators over a folder of tables, with production settings.
 
 Each function takes a session and a folder that holds ``documents.parquet`` and, where
-needed, ``labels.parquet`` and ``benchmark.parquet``.
+needed, ``labels.parquet``, ``benchmark.parquet`` and ``embeddings.parquet``.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import decontaminate, fingerprints, licences, line_dedup, mixing, ngram_join, pseudonyms, quality, secret_scan, token_files
+from reelflow.llm import decontaminate, fingerprints, licences, line_dedup, mixing, ngram_join, pivot_search, pseudonyms, quality, secret_scan, token_files, vectors
 from reelflow.session import scratch_path
 
 
@@ -85,3 +85,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, word for word or reworded."""
     return decontaminate.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors of highest inner product for every hundredth vector, in steps of 1/1024."""
+    rows = vectors.whole_numbers(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", 1024)
+    found = pivot_search.exact_top_k(rows, rows.where("id % 100 = 0"), k=10)
+    return found.withColumnRenamed("id", "vec_id")
