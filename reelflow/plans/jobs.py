@@ -25,6 +25,7 @@ from reelflow.operators import (
 from reelflow.operators import split as splitting
 from reelflow.plans.experiment import experiment
 from reelflow.session import materialize
+from reelflow.sources import readers
 
 LOG_COLUMNS = [
     "row_id",
@@ -94,6 +95,17 @@ def prepare_interactions(spark: SparkSession, data_dir: str, out_dir: str | None
     return _written(experiment(spark, data_dir).prepared, "prepared", out_dir)
 
 
+def prepare_exports(spark: SparkSession, log_path: str, users_path: str, out_dir: str | None = None) -> DataFrame:
+    """The prepared table from CSV exports of the log and the profiles.
+
+    ``row_id`` is each view's position in the log's files, from 1, counted before any row
+    is dropped. Text that is no number in a number's column stops the job.
+    """
+    log = readers.read_interactions(spark, log_path, "csv").withColumn("row_id", F.col("row_id") + 1)
+    users = readers.read_user_features(spark, users_path, "csv")
+    return _written(prepare.prepare_interactions(log, users), "prepared", out_dir)
+
+
 def quarantine_dropped_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Views preparation drops, with the reason."""
     exp = experiment(spark, data_dir)

@@ -96,17 +96,20 @@ def _format_of(path: str, fmt: str | None) -> str:
     return "parquet"
 
 
-def _load(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    if fmt == "csv":
-        # every field as text; an empty field stays an empty string so text columns keep it
-        return (
-            spark.read.option("header", "true")
-            .option("nullValue", "\u0000")
-            .option("emptyValue", "")
-            .option("inferSchema", "false")
-            .csv(path)
-        )
-    return spark.read.format(fmt).load(path)
+def _load(spark: SparkSession, path: str, fmt: str, declared: T.StructType) -> DataFrame:
+    """The stored table; CSV with every field as text, exactly as written.
+
+    Quoted text may hold quotes (doubled), commas and line breaks, so a record can span
+    lines and a file is read by one task. If all columns are declared numbers, records
+    can't span lines, and large files are split over tasks.
+    """
+    if fmt != "csv":
+        return spark.read.format(fmt).load(path)
+    # an empty quoted field stays an empty string
+    reader = spark.read.options(header=True, inferSchema=False, escape='"', nullValue="\u0000", emptyValue="")
+    lines = reader.csv(path)
+    numbers = {f.name for f in declared.fields if isinstance(f.dataType, _NUMERIC)}
+    return lines if set(lines.columns) <= numbers else reader.option("multiLine", True).csv(path)
 
 
 def read_interactions(
@@ -119,7 +122,7 @@ def read_interactions(
     ``keep_nan`` NaN stays NaN, for data-quality counts.
     """
     fmt = _format_of(path, fmt)
-    raw = _load(spark, path, fmt)
+    raw = _load(spark, path, fmt, schemas.INTERACTIONS)
     text = fmt == "csv"
     if "row_id" not in raw.columns:
         raw = _with_file_order(raw)
@@ -149,7 +152,7 @@ def read_user_features(spark: SparkSession, path: str, fmt: str | None = None) -
     """The profile export; repeated users and exact copies are kept, text kept verbatim."""
     fmt = _format_of(path, fmt)
     return bind_schema(
-        _load(spark, path, fmt),
+        _load(spark, path, fmt, schemas.USER_FEATURES),
         schemas.USER_FEATURES,
         schemas.REQUIRED["user_features"],
         text_source=fmt == "csv",
@@ -160,7 +163,7 @@ def read_rec_requests(spark: SparkSession, path: str, fmt: str | None = None) ->
     """Recommendation requests: who asks, when, and for how many videos."""
     fmt = _format_of(path, fmt)
     return bind_schema(
-        _load(spark, path, fmt),
+        _load(spark, path, fmt, schemas.REC_REQUESTS),
         schemas.REC_REQUESTS,
         schemas.REQUIRED["rec_requests"],
         text_source=fmt == "csv",
