@@ -21,7 +21,7 @@ Feature rules:
 
 from __future__ import annotations
 
-
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
@@ -193,24 +193,31 @@ TREE_INPUTS = ["f_feat1", "f_feat2", "f_search", "f_reco", "f_duration"]
 TREE_ROWS_PER_PARTITION = 50_000
 
 
+def _further_inputs(columns: Sequence[str]) -> list[Column]:
+    """Further columns as the trees see them: doubles, missing as -1."""
+    return [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(f"f_{c}") for c in columns]
+
+
 @dataclass
 class FineRanker:
-    """Gradient-boosted trees on the five fine features."""
+    """Gradient-boosted trees on the five fine features and, if named, further columns."""
 
     encoder: CategoryEncoder
     model: GBTClassificationModel
+    further: tuple[str, ...] = ()
 
     @classmethod
-    def fit(cls, train: DataFrame, encoder: CategoryEncoder, params: Params = Params()) -> "FineRanker":
+    def fit(cls, train: DataFrame, encoder: CategoryEncoder, params: Params = Params(), further: tuple[str, ...] = ()) -> "FineRanker":
         coded = encoder.codes(train)
-        rows = coded.select(*fine_feature_columns(), F.col("is_effective").cast("double").alias("label"))
-        compressed = rows.groupBy(*TREE_INPUTS, "label").agg(F.count(F.lit(1)).cast("double").alias("w")).persist()
+        inputs = [*TREE_INPUTS, *(f"f_{c}" for c in further)]
+        rows = coded.select(*fine_feature_columns(), *_further_inputs(further), F.col("is_effective").cast("double").alias("label"))
+        compressed = rows.groupBy(*inputs, "label").agg(F.count(F.lit(1)).cast("double").alias("w")).persist()
         n_rows = compressed.count()
         # every boosting round runs a few jobs over this table: partitions of about
         # TREE_ROWS_PER_PARTITION rows keep per-task overhead low at any size
         spark = compressed.sparkSession
         parts = max(1, min(-(-n_rows // TREE_ROWS_PER_PARTITION), 2 * spark.sparkContext.defaultParallelism))
-        assembled = VectorAssembler(inputCols=TREE_INPUTS, outputCol="features").transform(compressed)
+        assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(compressed)
         data = assembled.repartition(parts).persist()
         compressed.unpersist()
         try:
@@ -227,7 +234,7 @@ class FineRanker:
             ).fit(data)
         finally:
             data.unpersist()
-        return cls(encoder, model)
+        return cls(encoder, model, further)
 
     def save(self, path: str) -> None:
         """Store the trees and the vocabulary under a new folder ``path``."""
@@ -236,25 +243,26 @@ class FineRanker:
         self.encoder.vocabulary.write.mode("errorifexists").parquet(f"{root}/vocabulary")
 
     @classmethod
-    def load(cls, spark, path: str) -> "FineRanker":
-        """A ranker stored by :meth:`save`."""
+    def load(cls, spark, path: str, further: tuple[str, ...] = ()) -> "FineRanker":
+        """A ranker stored by :meth:`save`, given the further columns it was fitted with."""
         root = path.rstrip("/")
         trees = GBTClassificationModel.load(f"{root}/trees")
         vocabulary = spark.read.parquet(f"{root}/vocabulary")
-        return cls(CategoryEncoder(vocabulary), trees)
+        return cls(CategoryEncoder(vocabulary), trees, further)
 
     def score(self, df: DataFrame, out: str = "score", duration: Column | None = None, coded: bool = False) -> DataFrame:
         """Add ``out``: the probability of an effective view."""
         base = df if coded else self.encoder.codes(df)
-        feats = base.select("*", *fine_feature_columns(duration))
-        assembled = VectorAssembler(inputCols=TREE_INPUTS, outputCol="_features").transform(feats)
+        inputs = [*TREE_INPUTS, *(f"f_{c}" for c in self.further)]
+        feats = base.select("*", *fine_feature_columns(duration), *_further_inputs(self.further))
+        assembled = VectorAssembler(inputCols=inputs, outputCol="_features").transform(feats)
         model = self.model.copy()
         model.setFeaturesCol("_features").setProbabilityCol("_prob").setRawPredictionCol(
             "_raw"
         ).setPredictionCol("_pred")
         scored = model.transform(assembled)
         return scored.withColumn(out, vector_to_array(F.col("_prob"))[1]).drop(
-            "_features", "_prob", "_raw", "_pred", *TREE_INPUTS
+            "_features", "_prob", "_raw", "_pred", *inputs
         )
 
 

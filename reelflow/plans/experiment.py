@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.config import Params
-from reelflow.operators import popularity, prepare, split
+from reelflow.operators import point_in_time, popularity, prepare, split
+from reelflow.session import materialize
 from reelflow.sources import readers
 
 _REGISTRY: dict[tuple, "Experiment"] = {}
@@ -109,6 +110,18 @@ class Experiment:
 
         return FineRanker.fit(self.train, self.encoder, self.params)
 
+    @cached_property
+    def with_history(self) -> DataFrame:
+        """The split table with each video's earlier train views, effective rate and duration."""
+        return materialize(point_in_time.item_history(self.split.table), "item-history")
+
+    @cached_property
+    def fine_with_history(self):
+        from reelflow.operators.rankers import FineRanker
+
+        train = self.with_history.where("split = 'train'")
+        return FineRanker.fit(train, self.encoder, self.params, ("pop_count", "eff_rate", "avg_duration"))
+
 
 def experiment(spark: SparkSession, data_dir: str, params: Params = Params()) -> Experiment:
     """The session's experiment for ``data_dir``, built once and then reused."""

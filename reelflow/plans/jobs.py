@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelflow.operators import (
     cascade,
     evaluation,
+    point_in_time,
     popularity,
     prepare,
     quality,
@@ -23,6 +24,7 @@ from reelflow.operators import (
     sketches,
 )
 from reelflow.operators import split as splitting
+from reelflow.operators.ordering import number_rows
 from reelflow.plans.experiment import experiment
 from reelflow.session import materialize
 from reelflow.sources import readers
@@ -406,6 +408,51 @@ def request_candidate_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def request_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer the test period's requests from the views up to their moment, and count the hits.
+
+    Replayed are requests made after every train view. A request's seeds are its user's last
+    views at that moment, train or test; graph and pool come from train only. Per request:
+    seeds used, videos listed, videos watched effectively later, and how many of these were
+    listed. The lists are written as ``replayed_lists`` (request_id, rank, item_id, score).
+    """
+    exp = experiment(spark, data_dir)
+    last = exp.train.agg(F.max("timestamp")).first()[0]
+    micros = F.unix_micros("requested_at")
+    requests = exp.requests.where(F.col("user_id").isNotNull() & (F.lit(last is None) | (micros > F.lit((last or 0) * 1000))))
+    requests = requests.select("request_id", "user_id", F.floor(micros / F.lit(1000)).cast("long").alias("moment"), "k")
+    columns = ["user_id", "item_id", "timestamp", "pos", "is_effective"]
+    views = exp.split.table.where("timestamp is not null").select(*columns).join(requests.select("user_id").distinct(), "user_id", "left_semi")
+    views = materialize(views, "replay-views")
+    known = materialize(point_in_time.as_of_requests(views, requests), "replay-moments")
+    numbered = number_rows(views, [F.col("pos")], within=["user_id"], name="number")
+
+    # requests of one user with no view between them get the same list, which is made once
+    states = known.select(F.struct("user_id", "seen").alias("state")).distinct()
+    taken = states.select("state", F.col("state.user_id").alias("user_id"), F.explode(F.sequence(F.lit(1), F.lit(exp.params.seeds))).alias("seed_no"))
+    number = F.greatest(F.col("state.seen") - exp.params.seeds, F.lit(0)) + F.col("seed_no")
+    taken = taken.withColumn("number", number).where("number <= state.seen")
+    seeds = taken.join(numbered.select("user_id", "number", "item_id"), ["user_id", "number"]).select(F.col("state").alias("user_id"), "seed_no", "item_id")
+    graph = recall.candidate_scores(seeds, exp.recall.neighbors)
+    lists = recall.filled_candidates(states.withColumnRenamed("state", "user_id"), graph, exp.pool, exp.params.pool_score, exp.params.candidates)
+    lists = materialize(lists.select(F.col("user_id").alias("state"), "rank", "item_id", "score"), "replay-lists")
+
+    wanted = F.least(F.coalesce("k", F.lit(exp.params.candidates)), F.lit(exp.params.candidates))
+    asked = known.join(requests.select("request_id", "moment", wanted.alias("k")), "request_id").withColumn("state", F.struct("user_id", "seen"))
+    replayed = asked.join(lists, "state").where("rank <= k")
+    written = _written(replayed.select("request_id", "rank", "item_id", "score"), "replayed_lists", out_dir)
+    later = written.join(asked.select("request_id", "user_id", "moment"), "request_id")
+    later = later.join(point_in_time.last_effective_views(views), ["user_id", "item_id"], "left")
+    counts = later.groupBy("request_id").agg(F.count(F.lit(1)).alias("listed"), F.count_if(F.col("last_at") > F.col("moment")).alias("hits"))
+    return known.join(counts, "request_id", "left").select(
+        "request_id",
+        F.least("seen", F.lit(exp.params.seeds)).cast("int").alias("seeds"),
+        F.coalesce("listed", F.lit(0)).cast("int").alias("listed"),
+        F.col("later_items").cast("long"),
+        F.coalesce("hits", F.lit(0)).cast("long").alias("hits"),
+    )
+
+
 def retrieval_report(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
     """Per requesting user with train history: history rows and candidates at n = 50."""
     exp = experiment(spark, data_dir)
@@ -492,6 +539,23 @@ def recall_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recall_hit_rate_at_k(spark: SparkSession, data_dir: str, lengths: tuple[int, ...] = (10, 20, 50, 100)) -> DataFrame:
+    """Recall hit rate of test effective (user, video) pairs at several list lengths.
+
+    One row per length, also without pairs: a pair is a hit if its video is among the user's
+    first ``k`` candidates.
+    """
+    exp = experiment(spark, data_dir)
+    pairs = _test_pairs(exp)
+    lists = exp.recall.retrieve(pairs.select("user_id").distinct(), max(lengths)).select("user_id", "item_id", "rank")
+    found = pairs.join(lists, ["user_id", "item_id"], "left").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_distinct("user_id").alias("users"),
+        F.array(*[F.struct(F.lit(k).alias("k"), F.count_if(F.col("rank") <= k).alias("hits")) for k in lengths]).alias("cuts"),
+    )
+    rate = F.when(F.col("pairs") > 0, F.col("hits") / F.col("pairs")).alias("hit_rate")
+    return found.select("pairs", "users", F.inline("cuts")).select("k", "pairs", "users", "hits", rate)
+
+
 # ----------------------------------------------------------------------------- rankers
 
 
@@ -569,6 +633,26 @@ def fine_ranker_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fine_ranker_with_item_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every split row with its video's history and its score by trees that know this history.
+
+    The table is written as ``history_scores``.
+    """
+    exp = experiment(spark, data_dir)
+    scored = exp.fine_with_history.score(exp.with_history)
+    columns = ["pos", "split", "is_effective", "pop_count", "eff_rate", "avg_duration", "score"]
+    return _written(scored.select(*columns), "history_scores", out_dir)
+
+
+def item_history_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does the videos' history help: exact test AUC of the fine ranker without and with it."""
+    exp = experiment(spark, data_dir)
+    without = evaluation.exact_auc(_fine_scored(exp, exp.test)).first()["auc"]
+    with_it = evaluation.exact_auc(exp.fine_with_history.score(exp.with_history.where("split = 'test'"))).first()["auc"]
+    row = spark.createDataFrame([(without, with_it)], "base_auc double, adv_auc double")
+    return row.select("*", *evaluation.lift_columns())
+
+
 def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit recall, rough and fine rankers on the same train rows; one row per model."""
     exp = experiment(spark, data_dir)

@@ -628,6 +628,82 @@ FROM coded
 """,
 )
 
+# each request is paired with all views of its user before it
+REQUEST_REPLAY = _query(
+    [
+        *_POP_BASE,
+        _GRAPH,
+        """
+replayed AS (
+  SELECT request_id, user_id, least(coalesce(k, 100), 100) AS k, epoch_us(requested_at) AS us
+  FROM rec_requests WHERE user_id IS NOT NULL AND epoch_us(requested_at) > (SELECT max("timestamp") * 1000 FROM train)
+),
+last_views AS (
+  SELECT r.request_id, s.item_id, row_number() OVER (PARTITION BY r.request_id ORDER BY s.pos DESC) AS back
+  FROM replayed r JOIN split s ON r.user_id = s.user_id AND s."timestamp" * 1000 <= r.us
+  QUALIFY back <= 5
+),
+graph_scores AS (
+  SELECT v.request_id, n.neighbor_id AS item_id, sum(n.weight) AS score, min((5 - v.back) * 1000 + n.rank) AS first_key
+  FROM last_views v JOIN neighbors n ON v.item_id = n.item_id GROUP BY 1, 2
+),
+all_candidates AS (
+  SELECT request_id, item_id, 0 AS grp, -score AS k1, first_key AS k2 FROM graph_scores
+  UNION ALL
+  SELECT r.request_id, p.item_id, 1, 0, p.pool_rank FROM replayed r CROSS JOIN pool p
+  WHERE NOT EXISTS (SELECT 1 FROM graph_scores g WHERE g.request_id = r.request_id AND g.item_id = p.item_id)
+),
+listed_items AS (
+  SELECT r.request_id, c.item_id, row_number() OVER (PARTITION BY r.request_id ORDER BY grp, k1, k2) AS rank
+  FROM replayed r JOIN all_candidates c ON r.request_id = c.request_id QUALIFY rank <= any_value(r.k) OVER (PARTITION BY r.request_id)
+),
+later AS (
+  SELECT DISTINCT r.request_id, s.item_id FROM replayed r JOIN split s ON r.user_id = s.user_id
+  WHERE s.is_effective = 1 AND s.item_id IS NOT NULL AND s."timestamp" * 1000 > r.us
+)""",
+    ],
+    """
+SELECT r.request_id,
+       CAST((SELECT count(*) FROM last_views v WHERE v.request_id = r.request_id) AS INTEGER) AS seeds,
+       CAST((SELECT count(*) FROM listed_items l WHERE l.request_id = r.request_id) AS INTEGER) AS listed,
+       (SELECT count(*) FROM later l WHERE l.request_id = r.request_id) AS later_items,
+       (SELECT count(*) FROM later l JOIN listed_items i ON l.request_id = i.request_id AND l.item_id = i.item_id
+        WHERE l.request_id = r.request_id) AS hits
+FROM replayed r
+""",
+)
+
+RECALL_HIT_RATE_AT_K = _query(
+    [
+        *_RECALL_BASE,
+        """
+pairs AS (SELECT DISTINCT user_id, item_id FROM test WHERE is_effective = 1 AND item_id IS NOT NULL),
+ranked AS (
+  SELECT p.user_id, p.item_id, CASE WHEN c.user_id IS NULL THEN o.pool_rank ELSE t.rank END AS rank
+  FROM pairs p LEFT JOIN cand_users c ON p.user_id = c.user_id
+  LEFT JOIN top_cands t ON p.user_id = t.user_id AND p.item_id = t.item_id
+  LEFT JOIN pool o ON p.item_id = o.item_id
+)""",
+    ],
+    """
+SELECT CAST(k AS INTEGER) AS k, (SELECT count(*) FROM pairs) AS pairs, (SELECT count(DISTINCT user_id) FROM pairs) AS users,
+       (SELECT count(*) FROM ranked WHERE rank <= k) AS hits,
+       (SELECT count(*) FILTER (WHERE rank <= k) / nullif(count(*), 0) FROM ranked) AS hit_rate
+FROM (VALUES (10), (20), (50), (100)) lengths(k)
+""",
+)
+
+# each view is paired with all earlier train views of its video
+ITEM_HISTORY = _query(
+    _SPLIT_BASE,
+    """
+SELECT s.pos, count(t.pos) AS pop_count, avg(t.is_effective) AS eff_rate, avg(t.duration_ms) AS avg_duration
+FROM split s LEFT JOIN train t ON s.item_id = t.item_id
+ AND (t."timestamp" < s."timestamp" OR (s."timestamp" IS NULL AND t."timestamp" IS NOT NULL))
+GROUP BY s.pos
+""",
+)
+
 # every job whose result SQL can state exactly, by job name
 BY_JOB = {
     "read_interactions": READ_INTERACTIONS,
@@ -685,6 +761,8 @@ BY_JOB = {
     "category_encoder_fit": CATEGORY_ENCODER_FIT,
     "category_encoder_apply": CATEGORY_ENCODER_APPLY,
     "fine_features": FINE_FEATURES,
+    "request_replay": REQUEST_REPLAY,
+    "recall_hit_rate_at_k": RECALL_HIT_RATE_AT_K,
 }
 
 # building blocks for reference SQL of jobs defined elsewhere
