@@ -21,6 +21,7 @@ from reelflow.operators import (
     rankers,
     recall,
     reports,
+    sessions,
     sketches,
 )
 from reelflow.operators import split as splitting
@@ -350,6 +351,15 @@ def item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges.select("item_id", "neighbor_id", "weight")
 
 
+def session_cooccurrence(
+    spark: SparkSession, data_dir: str, window_ms: int = sessions.WINDOW_MS, out_dir: str | None = None
+) -> DataFrame:
+    """Co-occurrence weights of videos that one user watched effectively within ``window_ms``."""
+    exp = experiment(spark, data_dir)
+    edges = sessions.windowed_cooccurrence(exp.train.where("is_effective = 1"), window_ms, exp.params.pair_chunk)
+    return _written(edges, "session_edges", out_dir)
+
+
 def item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's 20 heaviest neighbours."""
     return experiment(spark, data_dir).recall.neighbors

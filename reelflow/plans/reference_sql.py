@@ -628,6 +628,22 @@ FROM coded
 """,
 )
 
+SESSION_COOCCURRENCE = _query(
+    [
+        *_SPLIT_BASE,
+        """
+rows AS (
+  SELECT pos, user_id, item_id, "timestamp" AS t FROM train
+  WHERE is_effective = 1 AND item_id IS NOT NULL AND "timestamp" IS NOT NULL
+)""",
+    ],
+    """
+SELECT a.item_id, b.item_id AS neighbor_id, count(*) AS weight
+FROM rows a JOIN rows b ON a.user_id = b.user_id AND a.pos <> b.pos AND abs(a.t - b.t) <= 10800000
+GROUP BY 1, 2
+""",
+)
+
 # each request is paired with all views of its user before it
 REQUEST_REPLAY = _query(
     [
@@ -762,11 +778,14 @@ BY_JOB = {
     "category_encoder_apply": CATEGORY_ENCODER_APPLY,
     "fine_features": FINE_FEATURES,
     "request_replay": REQUEST_REPLAY,
+    "session_cooccurrence": SESSION_COOCCURRENCE,
     "recall_hit_rate_at_k": RECALL_HIT_RATE_AT_K,
 }
 
 # building blocks for reference SQL of jobs defined elsewhere
 PREPARED_CTES = tuple(_BASE)
+# the item graph of all prepared views, train and test
+WHOLE_GRAPH_CTES = (*_SPLIT_BASE, _GRAPH.replace("FROM train", "FROM split"))
 
 
 def compose(ctes, select: str) -> str:

@@ -13,6 +13,7 @@ from reelflow.streaming.aggregates import (
     user_engagement,
 )
 from reelflow.streaming.cooccurrence import StreamingCooccurrence
+from reelflow.streaming.neighbors import StreamingNeighbors
 from reelflow.streaming.scoring import start_fine_scoring
 from reelflow.streaming.seeds import recent_seeds, start_recent_seeds
 from reelflow.streaming.source import prepared_stream, read_log_stream, run_to_end, start_prepare
@@ -20,6 +21,7 @@ from reelflow.streaming.source import prepared_stream, read_log_stream, run_to_e
 __all__ = [
     "HourlyItemViews",
     "StreamingCooccurrence",
+    "StreamingNeighbors",
     "item_popularity",
     "prepared_stream",
     "read_log_stream",
