@@ -14,12 +14,13 @@ are enumerated at the end, which makes the groups exact.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,8 @@ from reelflow.llm.tables import shuffle_partitions, small_enough, store
 from reelflow.llm.text import mix, shingles, text_blocks, words
 
 #: N-grams are counted in so many cells by hash; frequent ones make their cell stand out.
-CELLS = 1 << 14
+#: Every task gets the cells' ranks, a byte each. Cells are counted in blocks.
+CELLS, BLOCK = 1 << 24, 1 << 16
 #: Bins of the histogram by which different sets are told apart; each counts to 15 in 4 bits.
 #: Large sets get more bins, so that about ``PER_BIN`` n-grams fall in each, up to a limit
 #: beyond which more pairs are left for the exact comparison.
@@ -70,23 +72,40 @@ def _rarity(docs: DataFrame, n: int) -> np.ndarray:
     """Of each cell of n-gram hashes how frequent its most frequent n-gram may be, 0 to 15."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int64)
-        for _, grams in _each_text(batches, n):
-            total += np.bincount((grams % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
+        total = np.zeros(CELLS, np.uint16)
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch["text"]):
+                grams = np.concatenate([np.empty(0, np.uint64), *shingles(words(data, offsets), n)])
+                cells, found = np.unique(grams % np.uint64(CELLS), return_counts=True)
+                total[cells] = np.minimum(total[cells] + found, 65535)
+        yield packed((i, total[i * BLOCK : (i + 1) * BLOCK]) for i in range(CELLS // BLOCK))
+
+    def packed(blocks: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+        press = zstandard.ZstdCompressor(level=1)
+        rows = [(i, press.compress(x.tobytes())) for i, x in blocks if x.any()]
+        return pa.RecordBatch.from_pydict({"block": pa.array([i for i, _ in rows], pa.int32()), "counts": pa.array([x for _, x in rows], pa.binary())})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            for i, x in zip(batch["block"].to_pylist(), batch["counts"]):
+                x = np.frombuffer(zstandard.decompress(x.as_buffer()), np.uint16)
+                totals[i] = np.minimum(totals.get(i, 0) + x.astype(np.uint32), 65535)
+        yield packed((i, x.astype(np.uint16)) for i, x in totals.items())
 
-    counts = docs.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(CELLS)
-    total[counts["cell"]] = counts["n"]
-    usual = max(1.0, np.median(total))
-    return np.clip(np.ceil(np.log2(np.maximum(total, 1) / usual / 1.25) * 4), 0, 15).astype(np.uint64)
+    schema = "block int, counts binary"
+    counted = docs.mapInArrow(count, schema).repartition(min(64, shuffle_partitions(docs)), "block").mapInArrow(add, schema).toArrow()
+    total = np.zeros(CELLS, np.float32)
+    for i, x in zip(counted["block"].to_pylist(), counted["counts"]):
+        total[i * BLOCK : (i + 1) * BLOCK] = np.frombuffer(zstandard.decompress(x.as_buffer()), np.uint16)
+    usual = max(1.0, float(total.mean()))
+    return np.clip(np.ceil(np.log2(np.maximum(total, 1) / usual) * 2), 0, 15).astype(np.uint8)
 
 
 def _ordered(grams: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     """The distinct n-grams as numbers that sort rare ones first."""
     level = rarity[(grams % np.uint64(CELLS)).astype(np.int64)]
-    return np.unique(level << np.uint64(59) | grams >> np.uint64(5))
+    return np.unique(level.astype(np.uint64) << np.uint64(59) | grams >> np.uint64(5))
 
 
 def _histogram(grams: np.ndarray) -> bytes:
@@ -285,7 +304,9 @@ def near_duplicate_groups(docs: DataFrame, like: Likeness = Likeness()) -> DataF
         groups = connected_components(links)
         if last:
             break
-        posts = posts.drop("component").join(groups, F.col("doc_id") == F.col("node"), "left")
-        posts = store(posts.select(*shared.columns, F.coalesce("component", "doc_id").alias("component")), "ngram-posts")
+        # one row per document meets the groups, and its n-grams follow
+        own = posts.groupBy("doc_id", "size").agg(F.collect_list(F.struct("gram", "place")).alias("grams"))
+        own = own.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id"))
+        posts = store(own.select("doc_id", "size", "component", F.inline("grams")).select(*shared.columns, "component"), "ngram-posts")
     result = sets.select("doc_id", F.col("size").cast("long").alias("n_shingles")).join(groups, F.col("doc_id") == F.col("node"), "left")
     return result.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelflow.llm import components
 from reelflow.llm.components import connected_components
 from reelflow.llm.ngram_join import Likeness, _histogram, _may_link, near_duplicate_groups
 
@@ -51,7 +52,9 @@ def test_histograms_never_rule_out_similar_sets(size):
     assert _may_link(one, rest, like).tolist() == [True, size > 300_000]
 
 
-def test_components_of_paths_and_stars(spark):
+@pytest.mark.parametrize("per_task", [250_000, 7])
+def test_components_of_paths_and_stars(spark, monkeypatch, per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", per_task)
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3), (205, 203), (203, 204)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     want = {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)} | {203: 203, 204: 203, 205: 203}
