@@ -2,7 +2,7 @@
 
 The join is a prefix filter join. All n-grams have one order, rare ones first. Two sets
 that are similar enough must share an n-gram in a short prefix of that order, so only
-prefixes are joined; sizes, positions and a coarse histogram of the rest rule out most
+prefixes are joined; sizes, positions and coarse summaries of the rest rule out most
 pairs before any whole set is compared.
 
 The result is wanted as groups, not as pairs, and a group may hold a large part of all
@@ -35,6 +35,8 @@ CELLS, BLOCK = 1 << 24, 1 << 16
 #: Large sets get more bins, so that about ``PER_BIN`` n-grams fall in each, up to a limit
 #: beyond which more pairs are left for the exact comparison.
 BINS, MOST_BINS, PER_BIN = 256, 1 << 15, 4
+#: Bits by which pairs are told apart as soon as they meet.
+PARITY_BITS = 512
 #: Bins that are compared at once.
 BINS_AT_ONCE = 1 << 22
 #: Comparisons with leaders before the remaining pairs are enumerated.
@@ -44,7 +46,7 @@ PAIRS_PER_ROW = 128
 #: Comparisons with one partner before all pairs that are left are compared.
 PARTNER_TURNS = 3
 
-_SETS = "doc_id long, size int, k1 long, k2 long, prefix array<long>, bins binary"
+_SETS = "doc_id long, size int, k1 long, k2 long, prefix array<long>, bins binary, parity array<long>"
 
 
 class Likeness(NamedTuple):
@@ -108,6 +110,12 @@ def _ordered(grams: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     return np.unique(level.astype(np.uint64) << np.uint64(59) | grams >> np.uint64(5))
 
 
+def _parity(grams: np.ndarray) -> np.ndarray:
+    """Bits that each tell whether an odd number of the n-grams fell there."""
+    odd = np.bincount((mix(grams) % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _histogram(grams: np.ndarray) -> bytes:
     """The size of a set, then how many of its n-grams fall in each bin."""
     bins = BINS
@@ -165,10 +173,10 @@ def _sets(docs: DataFrame, rarity: np.ndarray, like: Likeness) -> DataFrame:
             for doc_id, grams in _each_text(iter([batch]), like.words):
                 grams = _ordered(grams, rarity)
                 k1, k2 = (int(mix(grams ^ np.uint64(s)).sum(dtype=np.uint64).astype(np.int64)) for s in (0, 0x5DEECE66D))
-                out.append((doc_id, len(grams), k1, k2, grams[: like.prefix(len(grams))].astype(np.int64) if len(grams) else [], _histogram(grams)))
-            columns = zip(*out) if out else [()] * 6
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], ["doc_id", "size", "k1", "k2", "prefix", "bins"])
+                out.append((doc_id, len(grams), k1, k2, grams[: like.prefix(len(grams))].astype(np.int64) if len(grams) else [], _histogram(grams), _parity(grams)))
+            columns = zip(*out) if out else [()] * 7
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], ["doc_id", "size", "k1", "k2", "prefix", "bins", "parity"])
 
     return docs.mapInArrow(rows, _SETS)
 
@@ -253,15 +261,26 @@ def _pairs(x: DataFrame, y: DataFrame, like: Likeness) -> DataFrame:
     """Pairs (a, b) of documents in different groups that a shared prefix n-gram doesn't rule out.
 
     If it is their first shared n-gram, no more can be shared than what follows it in
-    either set.
+    either set. And sets differ in as many n-grams at least as in bits of their parities.
     """
-    y = y.select("gram", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "place", "component")])
+    y = y.select("gram", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "place", "component", "parity")])
     rest = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    both = F.col("size") + F.col("other_size")
+    differ = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITY_BITS // 64))
     met = x.join(y, "gram").where(F.col("component") != F.col("other_component"))
-    met = met.where(rest * (100 + like.percent) >= like.overlap(F.col("size") + F.col("other_size")))
+    met = met.where((rest * (100 + like.percent) >= like.overlap(both)) & (differ * (100 + like.percent) <= both * (100 - like.percent)))
     return met.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
 
 
+def _placed(posts: DataFrame, marks: DataFrame) -> DataFrame:
+    """``posts`` (gram, place, doc_id, size) with the columns of ``marks``, one row per document and size.
+
+    The n-grams of a document are put together first, so that it meets its marks once.
+    """
+    own = posts.groupBy("doc_id", "size").agg(F.collect_list(F.struct("gram", "place")).alias("grams"))
+    return own.join(marks, ["doc_id", "size"]).select(*marks.columns, F.inline("grams"))
+
+
 def near_duplicate_groups(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     """Size of each document's n-gram set and the smallest id of its group.
 
@@ -284,18 +303,20 @@ def near_duplicate_groups(docs: DataFrame, like: Likeness = Likeness()) -> DataF
     bins = named.select("doc_id", "bins")
 
     links = copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    marks = firsts.select("doc_id", "size", "parity", F.col("doc_id").alias("component"))
     posts, tested, groups = shared.withColumn("component", F.col("doc_id")), None, None
     for turn in range(LEADER_TURNS + 1):
         mixed = posts.groupBy("gram", "component").agg(F.count("*").alias("n")).groupBy("gram")
         mixed = mixed.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares")).where("n * n > squares")
         mixed = store(mixed.select("gram", (F.col("n") * F.col("n") - F.col("squares")).alias("pairs")), "ngram-mixed")
-        posts = posts.join(mixed.select("gram"), "gram", "left_semi")
+        posts = posts.join(mixed.select("gram"), "gram", "left_semi").select(*shared.columns)
+        posts = store(_placed(posts, marks), "ngram-posts")
         few = (mixed.agg(F.sum("pairs")).first()[0] or 0) <= PAIRS_PER_ROW * shared.count()
         last = few or turn == LEADER_TURNS
         if last:
             others = posts
         else:
-            leader = F.min(F.struct(F.xxhash64(F.lit(turn), "component"), F.xxhash64(F.lit(turn), "doc_id"), "doc_id", "size", "place", "component"))
+            leader = F.min(F.struct(F.xxhash64(F.lit(turn), "component"), F.xxhash64(F.lit(turn), "doc_id"), "doc_id", "size", "place", "component", "parity"))
             others = posts.groupBy("gram").agg(leader.alias("leader")).select("gram", "leader.*")
         pairs = _pairs(posts, others, like)
         pairs = store(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "ngram-pairs")
@@ -304,9 +325,8 @@ def near_duplicate_groups(docs: DataFrame, like: Likeness = Likeness()) -> DataF
         groups = connected_components(links)
         if last:
             break
-        # one row per document meets the groups, and its n-grams follow
-        own = posts.groupBy("doc_id", "size").agg(F.collect_list(F.struct("gram", "place")).alias("grams"))
-        own = own.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id"))
-        posts = store(own.select("doc_id", "size", "component", F.inline("grams")).select(*shared.columns, "component"), "ngram-posts")
+        marks = marks.drop("component").join(groups, F.col("doc_id") == F.col("node"), "left")
+        marks = marks.select("doc_id", "size", "parity", F.coalesce("component", "doc_id").alias("component"))
+        posts = _placed(posts.select(*shared.columns), marks)
     result = sets.select("doc_id", F.col("size").cast("long").alias("n_shingles")).join(groups, F.col("doc_id") == F.col("node"), "left")
     return result.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
