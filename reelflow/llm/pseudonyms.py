@@ -4,8 +4,9 @@ Card numbers, phone numbers, social security numbers, IP addresses, dates and th
 parts of e-mail addresses are found and validated. Each is read as a number within its
 format and permuted there by a keyed Feistel network. Equal values get equal pseudonyms in
 every document, so links between documents survive, and whoever has the key can turn them
-back. Dates with slashes are read as day/month or, where that is no date, as month/day. As in any permutation, a value in a format of N values stays as it is with
-probability 1/N.
+back. Card numbers keep the digits that name their issuer. Dates with slashes are read as
+day/month or, where that is no date, as month/day. As in any permutation, a value in a
+format of N values stays as it is with probability 1/N.
 """
 
 from __future__ import annotations
@@ -34,9 +35,18 @@ _NUMBER = re.compile(
 )
 #: Digits in which a card number may stand, with other numbers beside it.
 _DIGITS = re.compile(r"(?<![\w-])\d(?:[ -]?\d){12,}(?![\w-])", re.ASCII)
-#: Digits of a card number, and of its groups if other numbers stand beside it.
-CARD_DIGITS, CARD_GROUP = range(13, 20), 3
-_LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]+\Z", re.ASCII)
+#: First digits and lengths of the large card issuers' numbers.
+ISSUERS = (
+    (r"4", (13, 16, 19)),
+    (r"5[1-5]|222[1-9]|22[3-9]\d|2[3-6]\d\d|27[01]\d|2720", (16,)),
+    (r"3[47]", (15,)),
+    (r"30[0-5]|3[689]", (14,)),
+    (r"6011|64[4-9]|65|62|352[89]|35[3-8]\d", (16, 17, 18, 19)),
+)
+#: Digits of the groups in which card numbers are written, besides a single one.
+CARD_LAYOUTS = ((4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 4, 4, 3))
+#: What the local part of an e-mail address may hold besides letters and digits.
+LOCAL_SIGNS = "._%+-"
 _DOMAIN = re.compile(r"@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", re.ASCII)
 
 
@@ -97,39 +107,59 @@ def _late_days() -> list[date]:
     return [day for i in range(DAYS) if (day := FIRST_DAY + timedelta(i)).day > 12]
 
 
+@cache
+def _like(c: str) -> str:
+    """The characters that may stand for ``c``: digits, or letters of its case in its part of Unicode."""
+    if not c.isalnum():
+        return c
+    part = range(ord(c) & ~127, (ord(c) | 127) + 1)
+    return "".join(x for x in map(chr, part) if x.isalnum() and (x.isdigit(), x.isupper(), x.islower()) == (c.isdigit(), c.isupper(), c.islower()))
+
+
 def _valid(kind: str, text: str) -> bool:
     if kind == "date":
         return _day(text) is not None or "/" in text and _day(text, month_first=True) is not None
     return kind != "ip" or all(int(x) < 256 for x in text.split("."))
 
 
-def _cards(text: str, start: int, end: int) -> Iterator[Found]:
-    """Possible card numbers in a run of digits, the likeliest first.
+def _issuer(digits: str) -> str | None:
+    """The first digits by which a valid card number names its issuer, else None."""
+    for first, lengths in ISSUERS:
+        if len(digits) in lengths and (found := re.match(first, digits)):
+            return found[0] if _luhn(digits) == 0 else None
+    return None
+
+
+def _cards(text: str, start: int, end: int) -> list[Found]:
+    """The card numbers in a run of digits.
 
-    That is the whole run, then single groups, then the longest stretches of groups. Groups
-    of one or two digits belong to a card number only if nothing else is in the run.
+    A number is one group of digits or several in a layout that cards use. Beside a number
+    in several groups, other groups are short or belong to a card, too: in a plain list of
+    numbers of like length, some would add up to a valid card number by chance.
     """
     groups = [(m.start(), m.end()) for m in re.compile(r"\d+", re.ASCII).finditer(text, start, end)]
-    found = []
-    for i, (a, _) in enumerate(groups):
-        digits = ""
-        for j, (c, b) in enumerate(groups[i:], i):
-            digits += text[c:b]
-            if len(digits) > CARD_DIGITS[-1]:
-                break
-            whole = (a, b) == (start, end)
-            if len(digits) in CARD_DIGITS and (whole or min(y - x for x, y in groups[i : j + 1]) >= CARD_GROUP) and _luhn(digits) == 0:
-                found.append((not whole, i != j, -len(digits), Found(a, b, "card")))
-    return (x[-1] for x in sorted(found))
+    sizes = [b - a for a, b in groups]
+    spans = {}
+    for i in range(len(groups)):
+        for n in (1, *(len(x) for x in CARD_LAYOUTS if tuple(sizes[i : i + len(x)]) == x)):
+            if _issuer("".join(text[a:b] for a, b in groups[i : i + n])):
+                spans[i] = i + n
+    ends = set(spans.values())
+    apart = lambda i: not 0 <= i < len(groups) or sizes[i] < 4 or sizes[i] > 12
+    sure = [(i, j) for i, j in spans.items() if j == i + 1 or (apart(i - 1) or i in ends) and (apart(j) or j in spans)]
+    return [Found(groups[i][0], groups[j - 1][1], "card") for i, j in sure]
 
 
 def find_personal_data(text: str) -> list[Found]:
     """Validated personal data in a text, in order and without overlaps."""
     found, at = [], text.find("@")
     while at >= 0:
-        local, domain = _LOCAL_PART.search(text, max(0, at - 64), at), _DOMAIN.match(text, at)
-        if local and domain:
-            found.append(Found(local.start(), domain.end(), "email"))
+        if domain := _DOMAIN.match(text, at):
+            start = at
+            while start and (text[start - 1].isalnum() or text[start - 1] in LOCAL_SIGNS):
+                start -= 1
+            if start < at:
+                found.append(Found(start, domain.end(), "email"))
         at = text.find("@", at + 1)
     numbers = [Found(m.start(), m.end(), m.lastgroup) for m in _NUMBER.finditer(text) if _valid(m.lastgroup, m[0])]
     cards = [x for m in _DIGITS.finditer(text) for x in _cards(text, *m.span())]
@@ -155,21 +185,20 @@ def pseudonym(kind: str, text: str, key: bytes, backwards: bool = False) -> str:
         return ".".join(map(str, number.to_bytes(4, "big")))
     if kind == "email":
         local, domain = text.split("@")
-        radix = [10 if c.isdigit() else 26 if c.isalpha() else 1 for c in local]
-        base = ["0" if c.isdigit() else "a" if c.islower() else "A" if c.isupper() else c for c in local]
+        alphabets = [_like(c) for c in local]
         number, size = 0, 1
-        for c, n, zero in zip(local, radix, base):
-            number, size = number * n + ord(c) - ord(zero), size * n
+        for c, letters in zip(local, alphabets):
+            number, size = number * len(letters) + letters.index(c), size * len(letters)
         number, out = permute(number, size, key, backwards), []
-        for n, zero in zip(reversed(radix), reversed(base)):
-            number, left = divmod(number, n)
-            out.append(chr(ord(zero) + left))
+        for letters in reversed(alphabets):
+            number, left = divmod(number, len(letters))
+            out.append(letters[left])
         return "".join(reversed(out)) + "@" + domain
     digits = re.sub(r"\D", "", text)
-    kept = len(digits) - 10 if kind == "phone" and len(digits) > 10 else 0
+    kept = len(_issuer(digits)) if kind == "card" else len(digits) - 10 if kind == "phone" and len(digits) > 10 else 0
     body = digits[kept : -1 if kind == "card" else None]
     body = f"{permute(int(body), 10 ** len(body), key, backwards):0{len(body)}d}"
-    return _with_digits(text, digits[:kept] + body + (str(_luhn(body + "0")) if kind == "card" else ""))
+    return _with_digits(text, digits[:kept] + body + (str(_luhn(digits[:kept] + body + "0")) if kind == "card" else ""))
 
 
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
