@@ -5,7 +5,8 @@ randomised SVD of it gives every word a place in a latent space, in which window
 documents are compared with the benchmark's items by cosine. A window holds only a part of
 a long item, so items are also cut into passages that are compared one by one. What comes
 close is checked word by word: most of the item, and enough of its answer, must appear in
-order.
+order. Items that stand in a document word for word are found by their first words, however
+plain their vocabulary is.
 
 Benchmarks of any size are searched in blocks of about ``PASSAGES_PER_SCAN`` passages, which
 bounds what each task holds; every block is compared with all documents.
@@ -34,6 +35,8 @@ PASSAGE, STEP = 32, 8
 COMMON, COMMON_ITEMS = 0.002, 3
 #: Informative words that a passage needs to enter the matrix or the search.
 LEAST_WORDS = 3
+#: First words by which verbatim copies are found; shorter items are only searched by meaning.
+FIRST_WORDS = 5
 #: Latent dimensions beyond one per passage of an item.
 SPARE_DIMENSIONS = 32
 #: How much the items weigh in the matrix against all passages of the corpus together.
@@ -206,15 +209,51 @@ def common_words(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+class Verbatim:
+    """Finds items that stand in texts word for word."""
+
+    def __init__(self, items: list[np.ndarray]):
+        self.items = items
+        self.long = [i for i, x in enumerate(items) if len(x) >= FIRST_WORDS]
+        starts = np.array([self._runs(items[i][:FIRST_WORDS])[0] for i in self.long], np.uint64)
+        order = np.argsort(starts, kind="stable")
+        self.starts, self.long = starts[order], [self.long[i] for i in order]
+        self.low = np.zeros(1 << 16, bool)
+        self.low[(starts & np.uint64(0xFFFF)).astype(np.int64)] = True
+
+    @staticmethod
+    def _runs(hashes: np.ndarray) -> np.ndarray:
+        """A hash of every ``FIRST_WORDS`` words in a row."""
+        runs = np.zeros(max(0, len(hashes) - FIRST_WORDS + 1), np.uint64)
+        for i in range(FIRST_WORDS):
+            runs = (runs + hashes[i : i + len(runs)]) * np.uint64(0x9E3779B97F4A7C15)
+            runs ^= runs >> np.uint64(32)
+        return runs
+
+    def find(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(text, item) of every copy in a block of texts, given its word hashes."""
+        runs = self._runs(hashes)
+        at = np.flatnonzero(self.low[(runs & np.uint64(0xFFFF)).astype(np.int64)])
+        a, b = (np.searchsorted(self.starts, runs[at], side) for side in ("left", "right"))
+        for start, i, j in zip(at[a < b].tolist(), a[a < b].tolist(), b[a < b].tolist()):
+            text = int(np.searchsorted(first, start, "right")) - 1
+            for item in self.long[i:j]:
+                end = start + len(self.items[item])
+                if end <= first[text + 1] and np.array_equal(hashes[start:end], self.items[item]):
+                    yield text, item
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, cosine: float = 0.45, least_share: float = 0.6, answer_share: float = 0.5
 ) -> DataFrame:
     """Documents that hold a benchmark item: doc_id, item_id, cosine, share.
 
-    ``cosine`` is that of a window of the document and the item or one of its passages. ``share`` is the part of the item's words that a stretch of the document has in the
-    same order. It must reach ``least_share``, and ``answer_share`` for the item's answer,
-    its last quarter. Items of fewer than ``LEAST_WORDS`` informative words can't be told
-    from chance and match nothing. Null and empty texts on either side match nothing. Rows
+    ``cosine`` is that of a window of the document and the item or one of its passages, and
+    1 for verbatim copies. ``share`` is the part of the item's words that a stretch of the
+    document has in the same order. It must reach ``least_share``, and ``answer_share`` for
+    the item's answer, its last quarter. Items of ``FIRST_WORDS`` words or more are always
+    found if copied word for word; reworded or shorter, they need ``LEAST_WORDS``
+    informative words. Null and empty texts on either side match nothing. Rows
     that repeat a document are searched each; rows that repeat an item count once for each.
     An empty table on either side gives an empty result. Other columns are ignored.
     """
@@ -242,7 +281,7 @@ def _search(texts: DataFrame, items: Items, schema: str, cosine: float, least_sh
         if np.count_nonzero(idf[word]) >= LEAST_WORDS:
             targets[i] = idf[word] @ space[word]
     targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
-    place = space * idf[:, None]
+    place, verbatim = space * idf[:, None], Verbatim(items.words)
 
     def near(hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """(first word, item, cosine) of windows close to an item, texts in order."""
@@ -268,7 +307,7 @@ def _search(texts: DataFrame, items: Items, schema: str, cosine: float, least_sh
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, row, hashes, first in _blocks(batches):
-            best: dict[tuple[int, int], tuple[float, float]] = {}
+            best = {copy: (1.0, 1.0) for copy in verbatim.find(hashes, first)}
             checked: dict[tuple[int, int], int] = {}  # where the last stretch ends
             for start, i, close in near(hashes, first):
                 text, item = int(np.searchsorted(first, start, "right")) - 1, items.words[i]
