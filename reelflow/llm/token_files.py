@@ -11,6 +11,7 @@ the planes, so readers find a position without touching the ids.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,9 @@ BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 19
 #: Words whose ids a worker remembers.
 CACHED_WORDS = 2_000_000
+#: Frequent words are looked for in about so many documents, and at most so many of them are
+#: encoded once for all workers.
+SAMPLED_DOCUMENTS, SHARED_WORDS = 20_000, 250_000
 
 _CHUNKS = "shard int, chunk int, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
 
@@ -73,6 +77,11 @@ class WordEncoder:
             cls._of = {tokenizer: cls(tokenizer)}
         return cls._of[tokenizer]
 
+    def learn(self, words: pa.Table) -> None:
+        """Take over the ids of words that are encoded already."""
+        if words and words["word"][0].as_py() not in self.known:
+            self.known.update(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
+
     def _ids(self, texts: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x in texts], add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
@@ -90,6 +99,33 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+def frequent_words(docs: DataFrame, tokenizer: str) -> pa.Table | None:
+    """(word, ids) of words that occur often in a sample of the texts, for :meth:`WordEncoder.learn`.
+
+    They only save work: ids are the same with any sample. None if the tokenizer takes no words.
+    """
+    if not WordEncoder(tokenizer).by_word:
+        return None
+    share = max(1, docs.count() // SAMPLED_DOCUMENTS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = Counter()
+        for batch in batches:
+            for text in batch["text"].to_pylist():
+                total.update(set(text.split()))
+        yield pa.RecordBatch.from_pydict({"word": pa.array(list(total), pa.binary()), "n": pa.array(list(total.values()), pa.int64())})
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = WordEncoder.shared(tokenizer)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(encoder._ids(batch["word"].to_pylist()), pa.binary())], ["word", "ids"])
+
+    counts = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    # long words would take up the memory of many others
+    chosen = counts.where("n > 1 and length(word) <= 64").orderBy(F.desc("n"), "word").limit(SHARED_WORDS).select("word")
+    return chosen.repartition(16).mapInArrow(encode, "word binary, ids binary").toArrow()
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, bits: bool = False) -> None:
     """Encode every text and write the ids to ``path`` in ascending order of doc_id (null first).
 
@@ -101,6 +137,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     order = [F.asc_nulls_first("doc_id"), F.xxhash64("text")]
     ranges = whole.repartitionByRange(shuffle_partitions(docs), *order).sortWithinPartitions(*order)
     end = np.array([end_id], "<u4").tobytes()
+    frequent = frequent_words(whole, tokenizer)
 
     def chunk(shard: int, number: int, doc_ids: list, found: list[bytes]) -> pa.RecordBatch:
         ids = np.frombuffer(b"".join(found), "<u4")
@@ -111,6 +148,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard = WordEncoder.shared(tokenizer), TaskContext.get().partitionId()
+        encoder.learn(frequent)
         number, size, doc_ids, found = 0, 0, [], []
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
