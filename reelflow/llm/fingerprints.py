@@ -22,8 +22,8 @@ from reelflow.llm.tables import shuffle_partitions, store
 
 #: Bytes of the shortest, normal and longest chunk; a length must fit one byte. Chunks of a
 #: few words let texts of a single line have several, so that an edit leaves some of them.
-SHORTEST, NORMAL, LONGEST = 4, 16, 255
-_STRICT, _LOOSE = np.uint32(0xF8000000), np.uint32(0xC0000000)
+SHORTEST, NORMAL, LONGEST = 12, 28, 255
+_STRICT, _LOOSE = np.uint32(0xFC000000), np.uint32(0xC0000000)
 _GEAR = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 32, 256, dtype=np.uint32)
 _DIGEST = 4
 
@@ -58,8 +58,26 @@ def chunk_set(data: bytes) -> dict[bytes, int]:
     return out
 
 
+def _entries(chunks: dict[bytes, int]) -> list[bytes]:
+    return [k + bytes([n]) for k, n in sorted(chunks.items())]
+
+
 def pack(chunks: dict[bytes, int]) -> str:
-    return base64.b64encode(b"".join(k + bytes([n]) for k, n in sorted(chunks.items()))).decode()
+    return base64.b64encode(b"".join(_entries(chunks))).decode()
+
+
+def difference(old: list[bytes], new: list[bytes]) -> bytes:
+    """What turns the entries ``old`` into ``new``: a bit for each kept one, then the added ones."""
+    kept = np.packbits(np.isin(old, new)).tobytes() if old else b""
+    return kept + b"".join(sorted(set(new) - set(old)))
+
+
+def changed(old: list[bytes], change: bytes) -> list[bytes]:
+    """The entries that ``difference`` was taken to, in order."""
+    bits = -(-len(old) // 8)
+    kept = np.unpackbits(np.frombuffer(change[:bits], np.uint8), count=len(old))
+    added = [change[i : i + _DIGEST + 1] for i in range(bits, len(change), _DIGEST + 1)]
+    return sorted([x for x, keep in zip(old, kept) if keep] + added)
 
 
 def unpack(fingerprint: str) -> dict[bytes, int]:
@@ -89,6 +107,8 @@ def fingerprint_texts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(add, f"{schema}, fingerprint string")
 
 
+#: A comparison as it is stored: the edited fingerprint is only a change of the document's.
+_STORED = "doc_id long, n_chars long, edited_digest binary, entries binary, change binary, near_edited double, near_next double"
 _COMPARED = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 
 
@@ -104,8 +124,9 @@ class _Document:
         n = len(self.text)
         edited = (self.text[: n - n // 3] + following.text[: n // 3]).encode()
         chunks = chunk_set(edited)
-        marks = pack(self.chunks), pack(chunks)
-        return self.doc_id, n, sha256(edited).hexdigest(), *marks, likeness(self.chunks, chunks), likeness(self.chunks, following.chunks)
+        entries = _entries(self.chunks)
+        marks = b"".join(entries), difference(entries, _entries(chunks))
+        return self.doc_id, n, sha256(edited).digest(), *marks, likeness(self.chunks, chunks), likeness(self.chunks, following.chunks)
 
 
 def _table(rows: list[tuple], schema: str) -> pa.RecordBatch:
@@ -115,6 +136,17 @@ def _table(rows: list[tuple], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[t]) for c, t in zip(columns, types)], list(names))
 
 
+def _readable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stored comparisons with digests and fingerprints written out as text."""
+    text = lambda entries: base64.b64encode(b"".join(entries)).decode()
+    for batch in batches:
+        rows = []
+        for doc_id, n, digest, marks, change, *near in zip(*(x.to_pylist() for x in batch.columns)):
+            entries = [marks[i : i + _DIGEST + 1] for i in range(0, len(marks), _DIGEST + 1)]
+            rows.append((doc_id, n, digest.hex(), text(entries), text(changed(entries, change)), *near))
+        yield _table(rows, _COMPARED)
+
+
 def compare_with_edits(docs: DataFrame) -> DataFrame:
     """How fingerprints rate each document against an edit of it and against the next document.
 
@@ -133,7 +165,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     whole = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     order = [F.desc_nulls_last("doc_id"), F.xxhash64("text")]
     ranges = whole.repartitionByRange(shuffle_partitions(docs), *order).sortWithinPartitions(*order)
-    schema = f"{_COMPARED}, range int, head binary, tail binary"
+    schema = f"{_STORED}, range int, head binary, tail binary"
 
     def inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, last = TaskContext.get().partitionId(), None
@@ -150,12 +182,12 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(batch["doc_id"].to_pylist(), batch["tail"], batch["head"])
-            yield _table([_Document(i, a.as_py()).compared(_Document(None, b.as_py())) for i, a, b in rows], _COMPARED)
+            yield _table([_Document(i, a.as_py()).compared(_Document(None, b.as_py())) for i, a, b in rows], _STORED)
 
     compared = store(ranges.mapInArrow(inside, schema), "fingerprints")
     heads = compared.where("head is not null").select("range", "head")
     after = F.coalesce(F.lead("range").over(Window.orderBy("range")), F.min("range").over(Window.partitionBy()))
     following = heads.select(F.col("range").alias("tail_range"), after.alias("range")).join(heads, "range")
     tails = compared.where("tail is not null").select("doc_id", "tail", F.col("range").alias("tail_range"))
-    ends = tails.join(following, "tail_range").select("doc_id", "tail", "head").mapInArrow(across, _COMPARED)
-    return compared.where("range is null").select(*ends.columns).unionByName(ends)
+    ends = tails.join(following, "tail_range").select("doc_id", "tail", "head").mapInArrow(across, _STORED)
+    return compared.where("range is null").select(*ends.columns).unionByName(ends).mapInArrow(_readable, _COMPARED)
