@@ -294,8 +294,8 @@ def _search(texts: DataFrame, items: Items, schema: str, cosine: float, least_sh
         ends = np.searchsorted(step, step[starts] + PASSAGE // STEP)
         dense = ends - starts >= LEAST_WORDS
         starts, ends = starts[dense], ends[dense]
-        for i in range(0, len(starts), 20_000):
-            a, n = starts[i : i + 20_000], (ends - starts)[i : i + 20_000]
+        for i in range(0, len(starts), 4_000):
+            a, n = starts[i : i + 4_000], (ends - starts)[i : i + 4_000]
             begin = np.cumsum(n) - n
             inside = np.arange(n.sum()) - np.repeat(begin - a, n)
             size = np.sqrt(np.add.reduceat(idf[word[inside]] ** 2, begin))

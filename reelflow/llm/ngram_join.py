@@ -38,7 +38,7 @@ BINS, MOST_BINS, PER_BIN = 256, 1 << 15, 4
 #: Bits by which pairs are told apart as soon as they meet.
 PARITY_BITS = 512
 #: Bins that are compared at once.
-BINS_AT_ONCE = 1 << 22
+BINS_AT_ONCE = 1 << 20
 #: Comparisons with leaders before the remaining pairs are enumerated.
 LEADER_TURNS = 2
 #: The remaining pairs are enumerated early once there are so few for each prefix n-gram.

@@ -123,17 +123,23 @@ def _valid(kind: str, text: str) -> bool:
 
 
 def _issuer(digits: str) -> str | None:
-    """The first digits by which a valid card number names its issuer, else None."""
+    """The first digits by which a card number names its issuer, or "" if it names none of ``ISSUERS``.
+
+    None if the digits are no card number. Without a known issuer only 16 digits are one.
+    """
+    if len(digits) < 13 or _luhn(digits) != 0:
+        return None
     for first, lengths in ISSUERS:
         if len(digits) in lengths and (found := re.match(first, digits)):
-            return found[0] if _luhn(digits) == 0 else None
-    return None
+            return found[0]
+    return "" if len(digits) == 16 else None
 
 
 def _cards(text: str, start: int, end: int) -> list[Found]:
     """The card numbers in a run of digits.
 
-    A number is one group of digits or several in a layout that cards use. Beside a number
+    A number is one group of digits, or several in a layout that cards use and with a known
+    issuer. Beside a number
     in several groups, other groups are short or belong to a card, too: in a plain list of
     numbers of like length, some would add up to a valid card number by chance.
     """
@@ -142,7 +148,8 @@ def _cards(text: str, start: int, end: int) -> list[Found]:
     spans = {}
     for i in range(len(groups)):
         for n in (1, *(len(x) for x in CARD_LAYOUTS if tuple(sizes[i : i + len(x)]) == x)):
-            if _issuer("".join(text[a:b] for a, b in groups[i : i + n])):
+            issuer = _issuer("".join(text[a:b] for a, b in groups[i : i + n]))
+            if issuer or issuer == "" and n == 1:
                 spans[i] = i + n
     ends = set(spans.values())
     apart = lambda i: not 0 <= i < len(groups) or sizes[i] < 4 or sizes[i] > 12
@@ -197,8 +204,14 @@ def pseudonym(kind: str, text: str, key: bytes, backwards: bool = False) -> str:
     digits = re.sub(r"\D", "", text)
     kept = len(_issuer(digits)) if kind == "card" else len(digits) - 10 if kind == "phone" and len(digits) > 10 else 0
     body = digits[kept : -1 if kind == "card" else None]
-    body = f"{permute(int(body), 10 ** len(body), key, backwards):0{len(body)}d}"
-    return _with_digits(text, digits[:kept] + body + (str(_luhn(digits[:kept] + body + "0")) if kind == "card" else ""))
+    while True:
+        body = f"{permute(int(body), 10 ** len(body), key, backwards):0{len(body)}d}"
+        if kind != "card":
+            return _with_digits(text, digits[:kept] + body)
+        card = digits[:kept] + body
+        card += str(_luhn(card + "0"))
+        if len(_issuer(card)) == kept:  # else go on, so that cards without issuer stay among themselves
+            return _with_digits(text, card)
 
 
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 19
 
 _random = np.random.Generator(np.random.PCG64(20_240_229))
 _BYTE_VALUE = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
