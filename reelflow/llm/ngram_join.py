@@ -325,8 +325,9 @@ def near_duplicate_groups(docs: DataFrame, like: Likeness = Likeness()) -> DataF
         groups = connected_components(links)
         if last:
             break
-        marks = marks.drop("component").join(groups, F.col("doc_id") == F.col("node"), "left")
-        marks = marks.select("doc_id", "size", "parity", F.coalesce("component", "doc_id").alias("component"))
+        marks = firsts.select("doc_id", "size", "parity").join(groups, F.col("doc_id") == F.col("node"), "left")
+        # stored, since the next turn reads it more than once
+        marks = store(marks.select("doc_id", "size", "parity", F.coalesce("component", "doc_id").alias("component")), "ngram-marks")
         posts = _placed(posts.select(*shared.columns), marks)
     result = sets.select("doc_id", F.col("size").cast("long").alias("n_shingles")).join(groups, F.col("doc_id") == F.col("node"), "left")
     return result.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
