@@ -1,14 +1,41 @@
-"""Views close in time: an item graph of videos watched within one window."""
+"""Views close in time: users' latest sessions, and an item graph of videos watched together."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelflow.operators.ordering import number_rows
+
 #: Three hours.
 WINDOW_MS = 10_800_000
 
 
+def last_sessions(views: DataFrame, gap_ms: int = WINDOW_MS) -> DataFrame:
+    """The views of each user's last session, in no order.
+
+    A session ends where a user's next view comes more than ``gap_ms`` later. Views without
+    user or time are left out; repeated rows stay.
+
+    Two views in one stretch of ``gap_ms`` always share a session, so sessions are found on
+    one row per user and stretch, however many views a user has.
+    """
+    known = views.where("timestamp is not null")
+    stretch = F.floor(F.col("timestamp") / F.lit(float(max(gap_ms, 1))))
+    spans = known.groupBy("user_id", stretch.alias("stretch")).agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    pause = F.col("first") - F.lag("last").over(Window.partitionBy("user_id").orderBy("stretch"))
+    opening = spans.withColumn("pause", pause).where(F.col("pause").isNull() | (F.col("pause") > gap_ms))
+    starts = opening.groupBy("user_id").agg(F.max("first").alias("session_start"))
+    return known.join(starts, "user_id").where("timestamp >= session_start").select(*views.columns)
+
+
+def session_seeds(session_views: DataFrame) -> DataFrame:
+    """Session views with ``seed_no``, which counts each user's views in time order from 1."""
+    rows = session_views.select("user_id", "row_id", "item_id", "timestamp")
+    numbered = number_rows(rows, [F.col("timestamp").asc(), F.col("row_id").asc()], within=["user_id"], name="seed_no")
+    return numbered.select("user_id", F.col("seed_no").cast("int"), "row_id", "item_id", "timestamp")
+
+
 def windowed_cooccurrence(views: DataFrame, window_ms: int = WINDOW_MS, pair_chunk: int = 512) -> DataFrame:
     """(item_id, neighbor_id, weight): pairs of a user's views at most ``window_ms`` apart.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelflow.operators import (
     cascade,
     evaluation,
+    negatives,
     point_in_time,
     popularity,
     prepare,
@@ -21,6 +22,7 @@ from reelflow.operators import (
     rankers,
     recall,
     reports,
+    resampling,
     sessions,
     sketches,
 )
@@ -663,6 +665,31 @@ def item_history_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return row.select("*", *evaluation.lift_columns())
 
 
+def auc_lift_interval(spark: SparkSession, data_dir: str, redraws: int = 500, seed: int = 42) -> DataFrame:
+    """Is a model's lead over popularity more than luck of which users the test period holds?
+
+    AUC lift over popularity with a 95% interval, for the videos' effective rate
+    (``eff_rate``), the rough ranker (``rough``) and the fine ranker (``fine``).
+    """
+    exp = experiment(spark, data_dir)
+    scored = _fine_scored(exp, exp.test.withColumn("rough", exp.rough.score())).withColumnRenamed("score", "fine")
+    scored = popularity.popularity_score(scored, exp.popularity_counts).withColumnRenamed("score", "popularity")
+    rates = exp.item_stats.select("item_id", "eff_rate")
+    scored = scored.join(rates, "item_id", "left").withColumn("eff_rate", F.coalesce("eff_rate", F.lit(0.0)))
+    models = ["eff_rate", "rough", "fine"]
+    scored = materialize(scored.select("user_id", "is_effective", "popularity", *models), "all-scores")
+    return resampling.auc_lift_intervals(scored, "popularity", models, redraws=redraws, seed=seed)
+
+
+def sampled_negatives(spark: SparkSession, data_dir: str, ratio: int = 4, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Effective train views, each with ``ratio`` videos its user never saw, drawn by popularity.
+
+    The table is written as ``training_pairs``.
+    """
+    pairs = negatives.with_sampled_negatives(experiment(spark, data_dir).train, ratio, seed)
+    return _written(pairs, "training_pairs", out_dir)
+
+
 def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit recall, rough and fine rankers on the same train rows; one row per model."""
     exp = experiment(spark, data_dir)

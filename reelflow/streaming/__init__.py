@@ -16,12 +16,14 @@ from reelflow.streaming.cooccurrence import StreamingCooccurrence
 from reelflow.streaming.neighbors import StreamingNeighbors
 from reelflow.streaming.scoring import start_fine_scoring
 from reelflow.streaming.seeds import recent_seeds, start_recent_seeds
+from reelflow.streaming.sessions import StreamingSessions
 from reelflow.streaming.source import prepared_stream, read_log_stream, run_to_end, start_prepare
 
 __all__ = [
     "HourlyItemViews",
     "StreamingCooccurrence",
     "StreamingNeighbors",
+    "StreamingSessions",
     "item_popularity",
     "prepared_stream",
     "read_log_stream",
