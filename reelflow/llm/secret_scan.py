@@ -59,6 +59,15 @@ def _accept(kind: str, found: re.Match) -> bool:
     return len(found[0]) >= 20 if kind == "access" else checksum_fits(found[0])
 
 
+def _code_points(text: bytes, places: set[int]) -> dict[int, int]:
+    """How many code points lie before each place; every part of the text is decoded once."""
+    found, at, before = {}, 0, 0
+    for place in sorted(places):
+        before += len(text[at:place].decode("utf-8", "replace"))
+        found[place], at = before, place
+    return found
+
+
 class Scanner:
     def __init__(self) -> None:
         self.words = ahocorasick.Automaton()
@@ -82,8 +91,8 @@ class Scanner:
                 if _accept(kind, found):
                     spans.append(Span(start, KINDS.index(kind), found.end()))
         if spans and not text.isascii():
-            place = lambda i: len(text[:i].decode("utf-8", "replace"))
-            spans = [Span(place(s.start), s.kind, place(s.end)) for s in spans]
+            place = _code_points(text, {i for s in spans for i in (s.start, s.end)})
+            spans = [Span(place[s.start], s.kind, place[s.end]) for s in spans]
         return sorted(spans)
 
 
