@@ -665,6 +665,26 @@ def item_history_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return row.select("*", *evaluation.lift_columns())
 
 
+def learning_curve(spark: SparkSession, data_dir: str, shares: tuple[float, ...] = (0.125, 0.25, 0.5, 1.0)) -> DataFrame:
+    """Would a longer log help: test AUC of popularity and of the trees, learnt from the latest train rows.
+
+    One row per share of the train rows. The trees' AUC is null where those rows or the test
+    rows hold one class only.
+    """
+    exp, found = experiment(spark, data_dir), []
+    for share in shares:
+        size = int(exp.split.cut * share)
+        latest = exp.train.where(F.col("pos") > exp.split.cut - size)
+        base = evaluation.exact_auc(popularity.popularity_score(exp.test, popularity.popularity_counts(latest))).first()["auc"]
+        adv = None
+        if base is not None and latest.select("is_effective").distinct().count() == 2:
+            trees = rankers.FineRanker.fit(latest, rankers.CategoryEncoder.fit(latest), exp.params)
+            adv = evaluation.exact_auc(trees.score(exp.test)).first()["auc"]
+        found.append((float(share), size, base, adv))
+    curve = spark.createDataFrame(found, "share double, train_rows bigint, base_auc double, adv_auc double")
+    return curve.select("*", evaluation.lift_columns()[0])
+
+
 def auc_lift_interval(spark: SparkSession, data_dir: str, redraws: int = 500, seed: int = 42) -> DataFrame:
     """Is a model's lead over popularity more than luck of which users the test period holds?
 
