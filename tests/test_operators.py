@@ -187,6 +187,15 @@ def test_cooccurrence_with_salting_matches_brute_force(spark):
         assert mine == keep, a
 
 
+def test_pairs_are_added_up_where_they_are_made(spark):
+    rows = [(user, pos, pos % 7) for user in range(3) for pos in range(20)]
+    positives = spark.createDataFrame(rows, "user_id bigint, pos bigint, item_id bigint")
+    neighbors = recall.item_neighbors(recall.item_cooccurrence(positives))
+    plan = neighbors._jdf.queryExecution().executedPlan().toString()
+    # read from the result down, pairs appear before anything is sent between tasks
+    assert plan.index("Generate posexplode") < plan.index("Exchange")
+
+
 def test_csv_reader_binds_by_name(spark, tmp_path):
     path = tmp_path / "log.csv"
     # columns out of declared order, an extra column, and text null tokens
