@@ -9,6 +9,7 @@ import pytest
 from oracle import assert_same_rows, duckdb_result
 
 from data_folders import data_root
+from reelflow.operators import rankers
 from reelflow.plans import jobs
 from reelflow.plans.reference_sql import capped_popularity_eval_sql
 
@@ -162,3 +163,15 @@ def test_trained_models_match_the_jobs_that_use_them(spark, small_dir):
     assert figures["fine", "trees"] == 100
     for r in jobs.rough_ranker_fit(spark, small_dir).collect():
         assert figures["rough", r["term"]] == r["coefficient"]
+
+
+def test_training_rows_collapse_to_what_the_trees_can_tell_apart(spark):
+    from pyspark.sql import functions as F
+
+    rows = spark.range(5000).select((F.col("id") * 10 + 5).cast("double").alias("x"))
+    (values,) = rankers.typical_values(rows, ["x"], 32)
+    assert values[:2] == [-1.0, 5.0] and values[-1] == 49995.0 and len(values) <= 32
+    near = rankers.nearest_value(rows.withColumn("near", F.col("x")), "near", values).toPandas()
+    assert set(near["near"]) <= set(values) and near["near"].nunique() == len(values) - 1
+    gaps = [min(abs(x - v) for v in values) for x in near["x"]]
+    assert ((near["x"] - near["near"]).abs() == gaps).all()
