@@ -30,10 +30,7 @@ from reelflow.llm.text import text_blocks, words
 PASSAGES_PER_SCAN = 256
 #: Words of a passage and of a search window, and between the starts of two windows.
 PASSAGE, STEP = 32, 8
-#: Words in more than this share of passages and in several items say nothing about a
-#: passage. Words of one item stay, however often that item has leaked.
-COMMON, COMMON_ITEMS = 0.002, 3
-#: Informative words that a passage needs to enter the matrix or the search.
+#: Words of the benchmark that a passage needs to enter the matrix or the search.
 LEAST_WORDS = 3
 #: First words by which verbatim copies are found; shorter items are only searched by meaning.
 FIRST_WORDS = 5
@@ -97,7 +94,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 
 def _idf(texts: DataFrame, items: Items) -> np.ndarray:
-    """Inverse document frequency over all passages; 0 for common words."""
+    """Inverse document frequency over all passages. Common words weigh little, but none is left out:
+    an item may consist of nothing else."""
     size = len(items.vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,9 +112,7 @@ def _idf(texts: DataFrame, items: Items) -> np.ndarray:
     total = np.zeros(size + 1)
     total[counts["word"]] = counts["n"]
     n = max(1.0, total[-1])
-    holders = np.bincount(np.concatenate([np.searchsorted(items.vocabulary, np.unique(x)) for x in items.words]), minlength=size)
-    common = (total[:-1] > max(50, COMMON * n)) & (holders >= COMMON_ITEMS)
-    return np.where(common, 0, np.log((n + 1) / (total[:-1] + 1)) + 1).astype(np.float32)
+    return (np.log((n + 1) / (total[:-1] + 1)) + 1).astype(np.float32)
 
 
 def _sums(table: np.ndarray, row: np.ndarray, start: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -139,7 +135,7 @@ def _add(parts: pd.DataFrame) -> pd.DataFrame:
 def latent_space(texts: DataFrame, items: Items, idf: np.ndarray) -> np.ndarray:
     """A place in latent space for each vocabulary word: right singular vectors of the matrix.
 
-    The matrix A has a row for each passage with enough informative words. Every task adds
+    The matrix A has a row for each passage with enough words of the benchmark. Every task adds
     up its share of A'(A G) for one random matrix G; the sum and G give the leading
     singular vectors without a second look at the corpus. The items are rows too and weigh
     more than all passages, so the space keeps what tells them apart.
@@ -163,7 +159,6 @@ def latent_space(texts: DataFrame, items: Items, idf: np.ndarray) -> np.ndarray:
         total = np.zeros((size + 1, width), np.float32)  # the last row: squares of all entries
         for _, _, hashes, first in _blocks(batches):
             at, word = _hits(hashes, items)
-            at, word = at[idf[word] > 0], word[idf[word] > 0]
             passage, _ = _spans(at, first, PASSAGE)
             _, which, n = np.unique(passage, return_inverse=True, return_counts=True)
             dense = n[which] >= LEAST_WORDS
@@ -183,7 +178,6 @@ def latent_space(texts: DataFrame, items: Items, idf: np.ndarray) -> np.ndarray:
         product[word] = np.frombuffer(row, np.float32)
     own = [np.searchsorted(items.vocabulary, x) for x in passages]
     word, row = np.concatenate(own), np.repeat(np.arange(len(own)), [len(x) for x in own])
-    word, row = word[idf[word] > 0], row[idf[word] > 0]
     if not len(word):
         return np.zeros((size, 1), np.float32)
     some, rows = multiply(word, row)
@@ -253,7 +247,7 @@ def find_leaks(
     document has in the same order. It must reach ``least_share``, and ``answer_share`` for
     the item's answer, its last quarter. Items of ``FIRST_WORDS`` words or more are always
     found if copied word for word; reworded or shorter, they need ``LEAST_WORDS``
-    informative words. Null and empty texts on either side match nothing. Rows
+    words. Null and empty texts on either side match nothing. Rows
     that repeat a document are searched each; rows that repeat an item count once for each.
     An empty table on either side gives an empty result. Other columns are ignored.
     """
@@ -278,7 +272,7 @@ def _search(texts: DataFrame, items: Items, schema: str, cosine: float, least_sh
     targets = np.zeros((len(wanted), space.shape[1]), np.float32)
     for i, (_, passage) in enumerate(wanted):
         word = np.searchsorted(items.vocabulary, passage)
-        if np.count_nonzero(idf[word]) >= LEAST_WORDS:
+        if len(word) >= LEAST_WORDS:
             targets[i] = idf[word] @ space[word]
     targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
     place, verbatim = space * idf[:, None], Verbatim(items.words)
@@ -286,7 +280,6 @@ def _search(texts: DataFrame, items: Items, schema: str, cosine: float, least_sh
     def near(hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """(first word, item, cosine) of windows close to an item, texts in order."""
         at, word = _hits(hashes, items)
-        at, word = at[idf[word] > 0], word[idf[word] > 0]
         if not len(at):
             return
         step, _ = _spans(at, first, STEP)

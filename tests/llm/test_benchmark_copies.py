@@ -33,3 +33,19 @@ def test_most_reworded_items_are_found(spark):
     found = {tuple(r) for r in decontaminate.find_leaks(*tables).select("doc_id", "item_id").collect()}
     right = {(i, i) for i, _ in items}
     assert len(found & right) >= 0.9 * len(items) and len(found - right) <= 4
+
+
+def test_reworded_items_in_plain_words_are_found(spark):
+    """Every word is frequent and stands in many items; a sixth of each copy's words are replaced."""
+    dice = np.random.default_rng(3)
+    prose = lambda n: [f"word{x}" for x in dice.integers(0, 60, n)]
+    items = [(i, prose(24)) for i in range(40)]
+
+    def reworded(words):
+        swapped = set(dice.choice(18, 4, replace=False).tolist())
+        return [f"other{dice.integers(9999)}" if at in swapped else w for at, w in enumerate(words)]
+
+    docs = [(i, prose(40) + reworded(words) + prose(40)) for i, words in items] + [(i, prose(200)) for i in range(100, 700)]
+    tables = [spark.createDataFrame([(i, " ".join(x)) for i, x in rows], columns) for rows, columns in ((docs, "doc_id long, text string"), (items, "item_id long, text string"))]
+    found = {tuple(r) for r in decontaminate.find_leaks(*tables).select("doc_id", "item_id").collect()}
+    assert found == {(i, i) for i, _ in items}
