@@ -292,11 +292,12 @@ def _search(texts: DataFrame, items: Items, schema: str, cosine: float, least_sh
             begin = np.cumsum(n) - n
             inside = np.arange(n.sum()) - np.repeat(begin - a, n)
             size = np.sqrt(np.add.reduceat(idf[word[inside]] ** 2, begin))
+            # words that a window repeats can take this above 1
             close = _sums(place, word, a, n) @ targets.T / size[:, None]
             w, target = np.nonzero(close >= cosine)
             if len(w):
                 pair = np.flatnonzero(np.diff(w * len(items.ids) + owner[target], prepend=-1))
-                yield from zip(at[a[w[pair]]].tolist(), owner[target[pair]].tolist(), np.maximum.reduceat(close[w, target], pair).tolist())
+                yield from zip(at[a[w[pair]]].tolist(), owner[target[pair]].tolist(), np.maximum.reduceat(close[w, target], pair).clip(max=1).tolist())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, row, hashes, first in _blocks(batches):

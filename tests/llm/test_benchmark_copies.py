@@ -49,3 +49,10 @@ def test_reworded_items_in_plain_words_are_found(spark):
     tables = [spark.createDataFrame([(i, " ".join(x)) for i, x in rows], columns) for rows, columns in ((docs, "doc_id long, text string"), (items, "item_id long, text string"))]
     found = {tuple(r) for r in decontaminate.find_leaks(*tables).select("doc_id", "item_id").collect()}
     assert found == {(i, i) for i, _ in items}
+
+
+def test_cosine_is_at_most_one_with_repeated_words(spark):
+    words = " ".join(f"word{x % 7}" for x in range(40))
+    docs = spark.createDataFrame([(1, f"other {words} other"), (2, words.replace("word3", "word4", 1))], "doc_id long, text string")
+    found = decontaminate.find_leaks(docs, spark.createDataFrame([(1, words)], "item_id long, text string")).collect()
+    assert {r["doc_id"] for r in found} == {1, 2} and all(r["cosine"] <= 1 for r in found)
