@@ -112,7 +112,7 @@ def _idf(texts: DataFrame, items: Items) -> np.ndarray:
     total = np.zeros(size + 1)
     total[counts["word"]] = counts["n"]
     n = max(1.0, total[-1])
-    return (np.log((n + 1) / (total[:-1] + 1)) + 1).astype(np.float32)
+    return np.maximum(np.log((n + 1) / (total[:-1] + 1)), 1e-3).astype(np.float32)
 
 
 def _sums(table: np.ndarray, row: np.ndarray, start: np.ndarray, n: np.ndarray) -> np.ndarray:
