@@ -7,9 +7,10 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from reelflow.operators import evaluation, ordering, prepare, recall, split
+from reelflow.operators import evaluation, ordering, prepare, recall, shared_viewers, split
 from reelflow.operators.rankers import CategoryEncoder, RoughRanker
 from reelflow.sources import readers
 
@@ -192,8 +193,41 @@ def test_pairs_are_added_up_where_they_are_made(spark):
     positives = spark.createDataFrame(rows, "user_id bigint, pos bigint, item_id bigint")
     neighbors = recall.item_neighbors(recall.item_cooccurrence(positives))
     plan = neighbors._jdf.queryExecution().executedPlan().toString()
-    # read from the result down, pairs appear before anything is sent between tasks
-    assert plan.index("Generate posexplode") < plan.index("Exchange")
+    # one stage makes the pairs, adds them up and cuts them to each video's best before it sends any
+    stages = plan.split("Exchange")
+    assert "WindowGroupLimit" in stages[1] and "MapInArrow" in stages[1]
+    assert not any("Generate" in stage for stage in stages[:2])
+
+
+def test_a_users_list_goes_to_a_part_once(spark):
+    rows = [(user, pos, pos) for user in range(30) for pos in range(200)]
+    positives = spark.createDataFrame(rows, "user_id bigint, pos bigint, item_id bigint")
+    edges = recall.item_cooccurrence(positives)
+    seen = Observation()
+    parts = recall.default_partitions(positives)
+    lists = recall.viewer_lists(recall.user_item_counts(positives), parts, 512).observe(seen, F.sum(F.size("items")).alias("videos"))
+    lists.write.format("noop").mode("overwrite").save()
+    assert seen.get["videos"] <= 30 * 200 * parts
+    assert edges.count() == 200 * 199
+
+
+def test_pairs_added_up_in_steps(spark, monkeypatch):
+    rnd = random.Random(8)
+    lists = [[rnd.randint(0, 30) for _ in range(rnd.randint(1, 25))] for _ in range(20)]
+    rows = [(user, pos, item) for user, items in enumerate(lists) for pos, item in enumerate(items)]
+    positives = spark.createDataFrame(rows, "user_id bigint, pos bigint, item_id bigint")
+    batches = recall.viewer_lists(recall.user_item_counts(positives), 1, pair_chunk=4).toArrow().to_batches(max_chunksize=7)
+
+    def found(size):
+        return sorted(tuple(r.values()) for b in shared_viewers.edges_of_part(1, size)(iter(batches)) for r in b.to_pylist())
+
+    whole, best = found(None), found(3)
+    monkeypatch.setattr(shared_viewers, "PAIRS_AT_ONCE", 10)
+    assert found(None) == whole and found(3) == best
+    by_video = {}
+    for item, _, weight, user, pos in whole:
+        by_video.setdefault(item, []).append((-weight, user, pos))
+    assert sorted((i, -w, u, p) for i, edges in by_video.items() for w, u, p in sorted(edges)[:3]) == sorted((i, w, u, p) for i, _, w, u, p in best)
 
 
 def test_csv_reader_binds_by_name(spark, tmp_path):
