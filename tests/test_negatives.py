@@ -6,6 +6,7 @@ from math import sqrt
 
 import pytest
 
+from reelflow.operators import negatives, ordering
 from reelflow.operators.negatives import with_sampled_negatives
 
 COLUMNS = "pos long, user_id long, item_id long, is_effective int"
@@ -48,3 +49,19 @@ def test_draws_follow_popularity_among_unseen_videos(spark):
 def test_nothing_to_draw(spark, rows):
     got = with_sampled_negatives(spark.createDataFrame(rows, COLUMNS)).collect()
     assert [tuple(r) for r in got] == [(u, i, 1) for _, u, i, _ in rows if i is not None]
+
+
+def test_views_are_not_stored_in_a_numbering(spark, monkeypatch):
+    stored = {}
+
+    def watched(df, name):
+        stored[name] = df.count()
+        return df.localCheckpoint()
+
+    monkeypatch.setattr(ordering, "materialize", watched)
+    monkeypatch.setattr(negatives, "materialize", watched)
+    # one made-up user watches the same two videos over and over, another a third one
+    rows = [(i, 1, i % 2, 0) for i in range(500)] + [(500, 2, 7, 1)]
+    got = negatives.with_sampled_negatives(spark.createDataFrame(rows, COLUMNS), ratio=3).collect()
+    assert len(got) == 4 and {r["item_id"] for r in got if not r["is_effective"]} <= {0, 1}
+    assert max(stored.values()) <= 10
