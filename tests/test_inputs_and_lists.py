@@ -7,6 +7,7 @@ from reelflow import sources, streaming
 from reelflow.operators import popularity, rankers
 from reelflow.operators.ordering import prefix_before
 from reelflow.plans import jobs
+from reelflow.plans.experiment import experiment, forget_experiments
 
 BIG = 9_007_199_254_740_993  # a double can't hold it
 
@@ -81,3 +82,9 @@ def test_jobs_write_their_tables(spark, small_dir, tmp_path):
     rows = jobs.prepare_and_split(spark, small_dir, out).count()
     assert rows == sum(spark.read.parquet(f"{out}/{side}").count() for side in ("train", "test"))
     assert jobs.item_stats(spark, small_dir, out).count() == spark.read.parquet(f"{out}/item_stats").count()
+
+
+def test_recent_seeds_need_no_item_graph(spark, small_dir):
+    forget_experiments()
+    assert jobs.recent_seeds(spark, small_dir).agg({"seed_no": "max"}).first()[0] == 5
+    assert "recall" not in vars(experiment(spark, small_dir))
