@@ -51,6 +51,16 @@ def test_records_over_several_lines_are_numbered_in_file_order(spark, tmp_path):
     assert [tuple(r) for r in got.select(frame.columns).collect()] == rows
 
 
+def test_numbers_of_a_log_are_parsed_only_once(spark, tmp_path):
+    for part in range(3):
+        rows = [(part, 10 * part + i, i, 5.5, 1000.0, 0, 0, 0) for i in range(10)]
+        pd.DataFrame(rows, columns=LOG).to_csv(tmp_path / f"part-{part}.csv", index=False)
+    log = sources.read_interactions(spark, str(tmp_path), "csv")
+    assert [r["row_id"] for r in log.orderBy("item_id").collect()] == list(range(30))
+    plan = log._jdf.queryExecution().optimizedPlan().toString()
+    assert "raise_error" not in plan and "try_cast" not in plan
+
+
 def test_prepared_exports_number_views_before_any_is_dropped(spark, tmp_path):
     log = pd.DataFrame([(1, 5, 10, 900, 1000, 0, 0, 0), (1, 6, 11, 0, 0, 0, 0, 0), (1, 7, None, "NA", 1000.5, 1, 0, 0)], columns=LOG)
     log.to_csv(tmp_path / "log.csv", index=False)
